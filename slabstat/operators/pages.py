@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from slabstat.functions.columns import (canonical_year, digits_to_int, duration_seconds,
                                         spaced_url, url_host)
 from slabstat.operators.html import read_pages
+from slabstat.operators.ordered import ranked_within, with_previous
 from slabstat.session import shared_dir
 
 REPORT_BASE = "https://grading.example/pop-report"
@@ -244,26 +245,6 @@ def crawl_requests(frontier: DataFrame, base: str = REPORT_BASE) -> DataFrame:
     return frontier.select("url", "level").unionByName(root)
 
 
-def ranked_within(df: DataFrame, group: str, order: str, n_partitions: int | None = None) -> DataFrame:
-    """0-based rank of each row within its group by ``order`` (unique per
-    group), computed without gathering a group in one task: rows are range
-    partitioned by (group, order), ranked within each partition, and shifted
-    by the counts of the same group in earlier partitions."""
-    spark = df.sparkSession
-    n = n_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    parted = (df.repartitionByRange(n, group, order)
-              .withColumn("_part", F.spark_partition_id()))
-    local = parted.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_part", group).orderBy(order)) - 1)
-    counts = parted.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_n"))
-    before = counts.withColumn("_before", F.coalesce(F.sum("_n").over(
-        Window.partitionBy(group).orderBy("_part")
-        .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    return (local.join(before.select("_part", group, "_before"), ["_part", group])
-            .withColumn("rank", F.col("_local") + F.col("_before"))
-            .drop("_part", "_local", "_before"))
-
-
 def fetch_list(due_urls: DataFrame, rate_limit: float = 1.0) -> DataFrame:
     """URLs due for fetching with host and the earliest start offset that
     keeps requests to one host ``rate_limit`` seconds apart (no spacing when
@@ -300,14 +281,15 @@ def capture_stats(captures: DataFrame, as_of: datetime) -> DataFrame:
 
 def content_changes(captures: DataFrame) -> DataFrame:
     """Compare consecutive stored copies of each (url, rendered) by md5
-    checksum: new, changed or unchanged. Exact repeats collapse first."""
+    checksum: new, changed or unchanged. Exact repeats collapse first. A page
+    fetched very often is split across tasks rather than sorted in one."""
     rows = (captures.filter(F.col("html").isNotNull()).distinct()
             .select("url", "rendered", "fetched_at", "html", F.md5("html").alias("checksum")))
-    w = Window.partitionBy("url", "rendered").orderBy("fetched_at", "html")
-    prev = F.lag("checksum").over(w)
-    change = (F.when(F.row_number().over(w) == 1, F.lit("new"))
-              .when(prev != F.col("checksum"), F.lit("changed")).otherwise(F.lit("unchanged")))
-    return rows.select("url", "rendered", "fetched_at", "checksum", change.alias("change"))
+    prev = with_previous(rows, ["url", "rendered"], ["fetched_at", "html"], ["checksum"])
+    change = (F.when(~F.col("has_prev"), F.lit("new"))
+              .when(F.col("prev_checksum") != F.col("checksum"), F.lit("changed"))
+              .otherwise(F.lit("unchanged")))
+    return prev.select("url", "rendered", "fetched_at", "checksum", change.alias("change"))
 
 
 def hierarchy_walk(captures: DataFrame, sports: Sequence[str] = (),

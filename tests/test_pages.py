@@ -145,7 +145,8 @@ def test_ranked_within_matches_row_number(spark):
     from pyspark.sql import Window
     df = spark.range(5000).select((F.col("id") % 3 == 0).cast("string").alias("g"),
                                   F.format_string("u%05d", "id").alias("u"))
-    got = P.ranked_within(df, "g", "u", n_partitions=7)
+    from slabstat.operators.ordered import ranked_within
+    got = ranked_within(df, "g", "u", n_partitions=7)
     exp = df.withColumn("rank", F.row_number().over(Window.partitionBy("g").orderBy("u")) - 1)
     assert sorted(map(tuple, got.select("g", "u", "rank").collect())) == sorted(map(tuple, exp.collect()))
 
