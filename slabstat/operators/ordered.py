@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slabstat.session import shared_dir
+
 
 def top_k(df: DataFrame, groups: Sequence[str], order: Column, k: int) -> DataFrame:
     """The ``k`` rows with the greatest ``order`` per group (or overall)."""
@@ -28,9 +30,17 @@ def top_k(df: DataFrame, groups: Sequence[str], order: Column, k: int) -> DataFr
 
 
 def _parts(df: DataFrame, keys: Sequence[str], n: int | None) -> DataFrame:
+    """Range partition by ``keys`` and tag each row with its partition.
+
+    The range bounds come from a sample whose seed depends on the plan, so
+    two evaluations could split differently. The tagged rows are therefore
+    checkpointed once (into the shared folder) and every later branch reads
+    that one assignment."""
     spark = df.sparkSession
+    shared_dir(spark)
     n = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+    return (df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
+            .checkpoint(eager=True))
 
 
 def ranked_within(df: DataFrame, group: str, order: str, n_partitions: int | None = None) -> DataFrame:
@@ -71,3 +81,23 @@ def with_previous(df: DataFrame, groups: Sequence[str], order: Sequence[str],
     for v in values:
         out = out.withColumn(f"prev_{v}", F.col(f"_p.{v}"))
     return out.drop("_part", "_prev", "_first", "_carry", "_p")
+
+
+def prefix_max(df: DataFrame, order: str, value: str, seed=None,
+               n_partitions: int | None = None) -> DataFrame:
+    """Add ``prefix_max``: the greatest ``value`` among rows with a smaller
+    ``order`` (and ``seed``, a value carried in from earlier input), NULL when
+    there is none. One running maximum over all rows, computed per range
+    partition and carried across partitions through a one-row-per-partition
+    table."""
+    parted = _parts(df, [order], n_partitions)
+    before = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    local = parted.withColumn("_local", F.max(value).over(before))
+    per_part = parted.groupBy("_part").agg(F.max(value).alias("_pm"))
+    carried = per_part.withColumn("_carry", F.max("_pm").over(
+        Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).select("_part", "_carry")
+    out = local.join(F.broadcast(carried), "_part", "left")
+    parts = [F.col("_local"), F.col("_carry")]
+    if seed is not None:
+        parts.append(F.lit(seed))
+    return out.withColumn("prefix_max", F.greatest(*parts)).drop("_part", "_local", "_carry")
