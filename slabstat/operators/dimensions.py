@@ -163,3 +163,43 @@ def soft_delete(cards: DataFrame, ids: DataFrame, as_of) -> DataFrame:
 def active_rows(df: DataFrame) -> DataFrame:
     """Hide soft-deleted rows."""
     return df.filter(F.col("is_active"))
+
+
+def upsert_totals(target: DataFrame, batch: DataFrame, key: str, as_of) -> DataFrame:
+    """Upsert stored totals: each value coalesces (a NULL never replaces a
+    stored value) and last_updated moves only when some value really changes."""
+    from slabstat.operators.merge import TRACK
+    values = [c for c in target.columns if c not in (key, "last_updated")]
+    return merge(target, batch, [key], {**{c: COALESCE for c in values}, "last_updated": TRACK},
+                 as_of=as_of)
+
+
+def upsert_totals_rollups(target: DataFrame, batch: DataFrame, seq: str, as_of) -> DataFrame:
+    """Upsert rollup rows keyed by (scope, sport, year, set_title, card_name)
+    with NULL parts matching NULL; the last batch row of a key wins, NULL
+    metrics are stored as an empty map, computed_at is touched."""
+    key = ["scope", "sport", "year", "set_title", "card_name"]
+    merged = merge(target, batch, key, {"computed_at": TOUCH}, seq=seq, as_of=as_of)
+    return merged.withColumn("metrics", F.coalesce(
+        "metrics", F.create_map().cast("map<string,double>")))
+
+
+SEED_SPORTS = ["baseball", "football", "basketball", "hockey", "soccer"]
+SEED_GRADES = ["10.0", "9.5", "9.0", "8.5", "8.0", "7.5", "7.0"]
+
+
+def insert_seeds(categories: DataFrame, grades: DataFrame, as_of):
+    """Insert the seed sports and grades whose name is not yet present
+    (compared exactly); existing rows never change. Returns the new tables."""
+    from slabstat.operators.merge import insert_if_absent
+    spark = categories.sparkSession
+    sports = (spark.createDataFrame([(s,) for s in SEED_SPORTS], "name string")
+              .withColumn("id", stable_id(F.lit("category"), F.col("name"))))
+    seed_grades = (spark.createDataFrame([(g,) for g in SEED_GRADES], "grade_label string")
+                   .withColumn("grade_value", F.col("grade_label").cast("decimal(3,1)"))
+                   .withColumn("id", stable_id(F.lit("grade"), F.col("grade_label"))))
+    ts = F.lit(as_of).cast("timestamp")
+    new_cats = insert_if_absent(categories, sports, ["name"],
+                                {"is_active": F.lit(True), "updated_at": ts, "created_at": ts})
+    new_grades = insert_if_absent(grades, seed_grades, ["grade_label"], {"is_active": F.lit(True)})
+    return new_cats, new_grades

@@ -179,3 +179,18 @@ def cascade_delete_job(spark: SparkSession, root: str, sport: str = "Golf",
 
 def active_cards_job(spark: SparkSession, root: str) -> DataFrame:
     return D.active_rows(read_table(spark, root, "cards")).select("id", "card_uid", "player", "set_id")
+
+
+def insert_if_absent_job(spark: SparkSession, root: str, as_of: datetime = UPSERT_AS_OF) -> DataFrame:
+    """Seed the lower-case sports and the seven grades, adding only names not
+    already present; one row per category name, then per grade label."""
+    cats, grades = read_table(spark, root, "categories"), read_table(spark, root, "grades")
+    new_cats, new_grades = D.insert_seeds(cats, grades, as_of)
+    old_c = cats.select("name").distinct().withColumn("_old", F.lit(True))
+    old_g = grades.select(F.col("grade_label").alias("name")).distinct().withColumn("_old", F.lit(True))
+    c = (new_cats.select(F.lit("category").alias("kind"), "name", "is_active")
+         .join(old_c, "name", "left"))
+    g = (new_grades.select(F.lit("grade").alias("kind"), F.col("grade_label").alias("name"), "is_active")
+         .join(old_g, "name", "left"))
+    return (c.unionByName(g)
+            .select("kind", "name", F.col("_old").isNull().alias("inserted"), "is_active"))

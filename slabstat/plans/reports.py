@@ -126,3 +126,25 @@ def reports_between_job(spark: SparkSession, root: str,
     return (monthly.read_between(spark, path, start, end)
             .select("card_uid", "grade_label", "snapshot_date", "population_count",
                     "total_graded", "snapshot_month"))
+
+
+def upsert_population_reports(spark: SparkSession, path: str, batch: DataFrame, as_of) -> DataFrame:
+    """Merge a batch of report rows into the monthly history at ``path``:
+    matched keys take both counts, keep created_at and get updated_at =
+    as_of; new keys get both stamps. Only the months the batch touches are
+    read and rewritten; the merged months are checkpointed first so the
+    rewrite never reads the files it replaces."""
+    from slabstat.operators.merge import KEEP, TOUCH, merge
+    from slabstat.session import shared_dir
+    shared_dir(spark)
+    key = ["card_uid", "grade_label", "snapshot_date"]
+    months = batch.select("snapshot_month").distinct()
+    target = monthly.read_months(spark, path).join(F.broadcast(months), "snapshot_month", "left_semi")
+    staged = batch.withColumn("created_at", F.lit(as_of).cast("timestamp"))
+    merged = merge(target.select(*monthly.REPORT_COLUMNS), staged, key,
+                   {"created_at": KEEP, "updated_at": TOUCH}, as_of=as_of,
+                   insert_defaults={"updated_at": F.lit(as_of).cast("timestamp")})
+    merged = merged.withColumn("snapshot_month", F.date_format("snapshot_date", "yyyy_MM"))
+    monthly.write_months(merged.checkpoint(eager=True), path)
+    return monthly.read_months(spark, path).select(*[c for c in monthly.REPORT_COLUMNS
+                                                     if c != "snapshot_month"])
