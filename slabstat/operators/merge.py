@@ -89,6 +89,8 @@ def merge(target: DataFrame, batch: DataFrame, key: Sequence[str],
     def new_value(c: str) -> Column:
         tc = F.col(f"t__{c}")
         p = policies.get(c, default)
+        if p == TOUCH:
+            return F.when(in_b, as_of_col).otherwise(tc)
         if c in supplied:
             bc = F.col(f"b__{c}")
             if p == KEEP:
@@ -96,8 +98,6 @@ def merge(target: DataFrame, batch: DataFrame, key: Sequence[str],
             if p == COALESCE and not replace:
                 return F.when(in_b, F.coalesce(bc, tc)).otherwise(tc)
             return F.when(in_b, bc).otherwise(tc)
-        if p == TOUCH:
-            return F.when(in_b, as_of_col).otherwise(tc)
         dflt = insert_defaults.get(c, F.lit(None))
         if replace:
             return F.when(in_b, dflt).otherwise(tc)
