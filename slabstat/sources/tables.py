@@ -138,6 +138,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_exists(spark: SparkSession, root: str, name: str) -> bool:
+    """Whether ``<root>/<name>.parquet`` exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Typed scan of one table stored as ``<root>/<name>.parquet``."""
     return spark.read.schema(SPECS[name].schema).parquet(table_path(root, name))
