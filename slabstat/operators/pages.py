@@ -256,14 +256,21 @@ def fetch_list(due_urls: DataFrame, rate_limit: float = 1.0) -> DataFrame:
     return ranked.select("url", "host", (F.col("rank") * spacing).cast("double").alias("offset_seconds"))
 
 
-def invalidate_captures(captures: DataFrame, sport: str, base: str = REPORT_BASE):
-    """Split captures into (kept, removed) for exactly one sport's scope: its
-    sport column, or a URL (after ``%20`` becomes a space) equal to the
+def invalidation_hit(base: str = REPORT_BASE):
+    """A function of a sport name giving the test for captures in its scope:
+    the sport column, or a URL (after ``%20`` becomes a space) equal to the
     sport's page or below it."""
-    prefix = f"{base}/{sport}"
-    u = spaced_url("url")
-    hit = ((F.col("sport") == sport) | (u == prefix) | u.startswith(prefix + "/"))
-    hit = F.coalesce(hit, F.lit(False))
+    def hit(sport: str) -> Column:
+        prefix = f"{base}/{sport}"
+        u = spaced_url("url")
+        return F.coalesce((F.col("sport") == sport) | (u == prefix) | u.startswith(prefix + "/"),
+                          F.lit(False))
+    return hit
+
+
+def invalidate_captures(captures: DataFrame, sport: str, base: str = REPORT_BASE):
+    """Split captures into (kept, removed) for exactly one sport's scope."""
+    hit = invalidation_hit(base)(sport)
     return captures.filter(~hit), captures.filter(hit)
 
 

@@ -166,15 +166,18 @@ def cascade_delete_job(spark: SparkSession, root: str, sport: str = "Golf",
     for name, b, a in zip(names, before, after):
         a.write.mode("overwrite").parquet(f"{store}/{name}.parquet")
         kept = spark.read.parquet(f"{store}/{name}.parquet")
-        nb = b.agg(F.count(F.lit(1)).alias("rows_before")).withColumn("table_name", F.lit(name))
-        na = kept.agg(F.count(F.lit(1)).alias("rows_after")).withColumn("table_name", F.lit(name))
-        parts.append(nb.join(na, "table_name").select(
-            "table_name", "rows_before",
-            (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"), "rows_after"))
-    out = parts[0]
+        parts.append(b.select(F.lit(name).alias("table_name"), F.lit(1).alias("_b"),
+                              F.lit(0).alias("_a")))
+        parts.append(kept.select(F.lit(name).alias("table_name"), F.lit(0).alias("_b"),
+                                 F.lit(1).alias("_a")))
+    rows = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = rows.unionByName(p)
+    counts = rows.groupBy("table_name").agg(F.sum("_b").cast("bigint").alias("rows_before"),
+                                            F.sum("_a").cast("bigint").alias("rows_after"))
+    return counts.select("table_name", "rows_before",
+                         (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"),
+                         "rows_after")
 
 
 def active_cards_job(spark: SparkSession, root: str) -> DataFrame:

@@ -98,10 +98,9 @@ def invalidate_captures_job(spark: SparkSession, root: str, sport: str = "Golf",
     counts before, removed and after."""
     store = store or new_store(spark, "captures")
     captures = _captures(spark, root)
-    kept, removed = P.invalidate_captures(captures, sport)
+    kept, _ = P.invalidate_captures(captures, sport)
     kept.write.mode("overwrite").parquet(f"{store}/captures.parquet")
-    after = spark.read.parquet(f"{store}/captures.parquet")
-    b = captures.agg(F.count(F.lit(1)).alias("rows_before")).withColumn("k", F.lit(1))
-    r = removed.agg(F.count(F.lit(1)).alias("rows_removed")).withColumn("k", F.lit(1))
-    a = after.agg(F.count(F.lit(1)).alias("rows_after")).withColumn("k", F.lit(1))
-    return b.join(r, "k").join(a, "k").select("rows_before", "rows_removed", "rows_after")
+    hit = P.invalidation_hit()
+    return captures.agg(F.count(F.lit(1)).alias("rows_before"),
+                        F.count_if(hit(sport)).alias("rows_removed"),
+                        F.count_if(~hit(sport)).alias("rows_after"))

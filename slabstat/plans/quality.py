@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 
 from slabstat.operators import feed as FD
 from slabstat.operators import quality as Q
-from slabstat.session import new_store
+from slabstat.session import new_store, shared_dir
 from slabstat.sources.tables import CORE_TABLES, read_table, table_path
 
 CONTRACT_TABLES = CORE_TABLES + ("audit_logs",)
@@ -98,7 +98,8 @@ def integrity_validation_job(spark: SparkSession, root: str, store: str | None =
     as a final finding."""
     store = store or new_store(spark, "validation")
     findings, summary = _run(spark, root)
-    findings = findings.checkpoint(eager=True) if spark.sparkContext.getCheckpointDir() else findings
+    shared_dir(spark)
+    findings = findings.checkpoint(eager=True)
     summary.write.mode("overwrite").json(f"{store}/summary")
     s = spark.read.json(f"{store}/summary")
     tail = s.select(F.lit("summary").alias("kind"), F.lit("run").alias("check"),

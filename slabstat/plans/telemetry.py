@@ -139,27 +139,22 @@ def recent_metrics_job(spark: SparkSession, root: str, as_of: datetime = METRICS
     return TM.recent_metrics(_samples(spark, root), as_of)
 
 
-def run_report_job(spark: SparkSession, root: str, store: str | None = None,
-                   as_of: datetime = METRICS_AS_OF) -> DataFrame:
-    """One JSON document per crawl run: run statistics, the metric summary at
-    ``as_of``, the step profile and the bottlenecks. Written as JSON lines
-    under the store; returns the written documents."""
+def run_report_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """One JSON document per crawl run: run statistics, the summary of the
+    metric samples taken during the run, the step profile and the
+    bottlenecks. Written as JSON lines under the store; returns the written
+    documents."""
     store = store or new_store(spark, "run_report")
     spans = _spans(spark, root)
     stats = TM.run_stats(spans)
     profile = TM.profile_summary(TM.operation_spans(spans))
-    metrics = TM.recent_metrics(_samples(spark, root), as_of)
-    metric_list = metrics.agg(F.sort_array(F.collect_list(F.struct("name", "current", "recent_count",
-                                                                   "recent_avg", "recent_max",
-                                                                   "recent_min"))).alias("metrics"))
+    metrics = TM.run_metric_summary(stats, _samples(spark, root))
     prof = (profile.groupBy("run_id")
             .agg(F.sort_array(F.collect_list(F.struct(F.col("percentage"), F.col("name"),
                                                       F.col("total_calls"), F.col("total_ms"),
                                                       F.col("avg_ms"), F.col("min_ms"),
                                                       F.col("max_ms"))), False).alias("profile")))
-    # The metric summary is a single row, attached to every run by a constant key.
-    report = (stats.join(prof, "run_id", "left").withColumn("_k", F.lit(1))
-              .join(F.broadcast(metric_list.withColumn("_k", F.lit(1))), "_k", "left").drop("_k")
+    report = (stats.join(prof, "run_id", "left").join(metrics, "run_id", "left")
               .withColumn("bottlenecks", F.filter("profile", lambda p: p["percentage"] >= 10.0)))
     report.write.mode("overwrite").json(f"{store}/reports")
     return spark.read.json(f"{store}/reports")
