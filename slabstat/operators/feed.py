@@ -55,13 +55,15 @@ def reduce_grade_rows(rows: DataFrame) -> DataFrame:
                     "discovered_at", "first_seq", "last_seq"))
 
 
-def fold_reduced(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Combine two reduced grade-row sets (same columns) per key by their
+def fold_reduced(current: DataFrame, *incoming: DataFrame) -> DataFrame:
+    """Combine reduced grade-row sets (same columns) per key by their
     ordering bounds: the earlier first row gives discovered_at, the later
     last row gives the values. Associative and idempotent, so micro-batches
     may arrive late, out of order or twice."""
     value_cols = [c for c in GRADE_ROW_COLUMNS if c not in CARD_KEY]
-    both = current.unionByName(incoming)
+    both = current
+    for other in incoming:
+        both = both.unionByName(other)
     return (both.groupBy(*GRADE_ROW_KEY)
             .agg(F.min_by("discovered_at", "first_seq").alias("discovered_at"),
                  F.max_by(F.struct(*value_cols), "last_seq").alias("_last"),
