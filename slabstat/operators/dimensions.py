@@ -203,3 +203,38 @@ def insert_seeds(categories: DataFrame, grades: DataFrame, as_of):
                                 {"is_active": F.lit(True), "updated_at": ts, "created_at": ts})
     new_grades = insert_if_absent(grades, seed_grades, ["grade_label"], {"is_active": F.lit(True)})
     return new_cats, new_grades
+
+
+# DuckDB statements of the results over the tables registered as views.
+_AS_OF_SQL = "TIMESTAMPTZ '2025-01-01 00:00:00+00'"
+ACTIVE_CARDS_SQL = "SELECT id, card_uid, player, set_id FROM cards WHERE is_active"
+UPSERT_CATEGORIES_SQL = """
+WITH b AS (SELECT DISTINCT sport AS name FROM grade_row_feed)
+SELECT coalesce(c.name, b.name) AS name,
+       CASE WHEN b.name IS NOT NULL THEN 'https://img.grading.example/sport/' || lower(b.name) || '.png'
+            ELSE c.image_url END AS image_url,
+       c.description,
+       CASE WHEN c.name IS NULL THEN true ELSE c.is_active END AS is_active,
+       CASE WHEN b.name IS NOT NULL THEN """ + _AS_OF_SQL + """ ELSE c.updated_at END AS updated_at,
+       CASE WHEN c.name IS NULL THEN """ + _AS_OF_SQL + """ ELSE c.created_at END AS created_at
+FROM categories c FULL OUTER JOIN b ON c.name = b.name
+"""
+UPSERT_YEARS_SQL = """
+WITH p AS (
+  SELECT DISTINCT c.id AS category_id, CAST(f.year AS INTEGER) AS year
+  FROM grade_row_feed f JOIN categories c ON c.name = f.sport
+  WHERE regexp_full_match(f.year, '[0-9]{4}') AND CAST(f.year AS INTEGER) BETWEEN 1800 AND 2100)
+SELECT coalesce(y.category_id, p.category_id) AS category_id, coalesce(y.year, p.year) AS year,
+       CASE WHEN y.category_id IS NULL THEN true ELSE y.is_active END AS is_active,
+       CASE WHEN p.category_id IS NOT NULL THEN """ + _AS_OF_SQL + """ ELSE y.updated_at END AS updated_at,
+       CASE WHEN y.category_id IS NULL THEN """ + _AS_OF_SQL + """ ELSE y.created_at END AS created_at
+FROM years y FULL OUTER JOIN p ON y.category_id = p.category_id AND y.year = p.year
+"""
+INSERT_IF_ABSENT_SQL = """
+WITH sc AS (SELECT unnest(['baseball', 'football', 'basketball', 'hockey', 'soccer']) AS name),
+sg AS (SELECT unnest(['10.0', '9.5', '9.0', '8.5', '8.0', '7.5', '7.0']) AS name)
+SELECT 'category' AS kind, name, false AS inserted, is_active FROM categories
+UNION ALL SELECT 'category', name, true, true FROM sc WHERE name NOT IN (SELECT name FROM categories)
+UNION ALL SELECT 'grade', grade_label, false, is_active FROM grades
+UNION ALL SELECT 'grade', name, true, true FROM sg WHERE name NOT IN (SELECT grade_label FROM grades)
+"""

@@ -458,3 +458,23 @@ SELECT url, regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)', 1) AS ho
                                ORDER BY url) - 1 AS DOUBLE) * 1.0 AS offset_seconds
 FROM due
 """
+
+CHOOSE_CAPTURE_SQL = """
+WITH r AS (
+  SELECT *, row_number() OVER (PARTITION BY url, rendered ORDER BY fetched_at DESC, html DESC NULLS LAST) AS rn
+  FROM captures),
+l AS (SELECT url, rendered, html FROM r WHERE rn = 1),
+u AS (SELECT DISTINCT url FROM captures),
+j AS (SELECT u.url, p.html AS plain_html, rd.html AS rendered_html
+      FROM u LEFT JOIN l p ON p.url = u.url AND NOT p.rendered
+             LEFT JOIN l rd ON rd.url = u.url AND rd.rendered),
+w AS (SELECT *, (plain_html IS NULL OR coalesce((""" + _JS_REASON_SQL.replace("html", "plain_html") + """) IS NOT NULL, false)) AS wanted
+      FROM j)
+SELECT url,
+       CASE WHEN wanted AND rendered_html IS NOT NULL THEN 'rendered'
+            WHEN NOT wanted AND plain_html IS NOT NULL THEN 'plain' END AS source,
+       CASE WHEN wanted AND rendered_html IS NOT NULL THEN rendered_html
+            WHEN NOT wanted AND plain_html IS NOT NULL THEN plain_html END AS html,
+       wanted AND rendered_html IS NULL AS needs_render
+FROM w
+"""

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import assert_same, duckdb_rows, normalize
+from slabstat.operators import dimensions as D
 from slabstat.operators import feed as FD
 from slabstat.plans import feed as J
 from slabstat.sources.tables import read_table
@@ -22,6 +23,10 @@ SQL_CASES = [
     ("years_index", J.years_index_job, FD.YEARS_INDEX_SQL),
     ("sets_per_year", J.sets_per_year_job, FD.SETS_PER_YEAR_SQL),
     ("cards_per_set", J.cards_per_set_job, FD.CARDS_PER_SET_SQL),
+    ("active_cards", J.active_cards_job, D.ACTIVE_CARDS_SQL),
+    ("upsert_categories", J.upsert_categories_job, D.UPSERT_CATEGORIES_SQL),
+    ("upsert_years", J.upsert_years_job, D.UPSERT_YEARS_SQL),
+    ("insert_if_absent", J.insert_if_absent_job, D.INSERT_IF_ABSENT_SQL),
 ]
 
 

@@ -18,6 +18,7 @@ SQL_CASES = [
     ("page_lookup", J.page_lookup_job, P.PAGE_LOOKUP_SQL),
     ("invalidate_captures", J.invalidate_captures_job, P.INVALIDATE_CAPTURES_SQL),
     ("fetch_list", J.fetch_list_job, P.FETCH_LIST_SQL),
+    ("choose_capture", J.choose_capture_job, P.CHOOSE_CAPTURE_SQL),
 ]
 
 
