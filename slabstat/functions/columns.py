@@ -124,8 +124,8 @@ def duration_seconds(start, end) -> Column:
 def hms_text(seconds) -> Column:
     """Seconds as ``H:MM:SS``, truncated, hours unpadded."""
     s = F.floor(_col(seconds)).cast("bigint")
-    return F.format_string("%d:%02d:%02d", F.floor(s / 3600).cast("bigint"),
-                           F.floor((s % 3600) / 60).cast("bigint"), (s % 60))
+    return F.when(s.isNotNull(), F.format_string("%d:%02d:%02d", F.floor(s / 3600).cast("bigint"),
+                                                 F.floor((s % 3600) / 60).cast("bigint"), (s % 60)))
 
 
 def canonical_json(c) -> Column:

@@ -238,3 +238,24 @@ UNION ALL SELECT 'category', name, true, true FROM sc WHERE name NOT IN (SELECT
 UNION ALL SELECT 'grade', grade_label, false, is_active FROM grades
 UNION ALL SELECT 'grade', name, true, true FROM sg WHERE name NOT IN (SELECT grade_label FROM grades)
 """
+CASCADE_DELETE_SQL = """
+WITH dc AS (SELECT id FROM categories WHERE name = 'Golf'),
+dy AS (SELECT id FROM years WHERE category_id IN (SELECT id FROM dc)),
+ds AS (SELECT id FROM sets WHERE category_id IN (SELECT id FROM dc) OR year_id IN (SELECT id FROM dy)),
+dk AS (SELECT card_uid FROM cards WHERE category_id IN (SELECT id FROM dc) OR year_id IN (SELECT id FROM dy)
+       OR set_id IN (SELECT id FROM ds))
+SELECT 'categories' AS table_name, count(*) AS rows_before,
+       count(*) FILTER (WHERE name = 'Golf') AS rows_deleted, count(*) FILTER (WHERE name <> 'Golf') AS rows_after
+FROM categories
+UNION ALL SELECT 'years', count(*), count(*) FILTER (WHERE category_id IN (SELECT id FROM dc)),
+       count(*) FILTER (WHERE category_id NOT IN (SELECT id FROM dc)) FROM years
+UNION ALL SELECT 'sets', count(*), count(*) FILTER (WHERE id IN (SELECT id FROM ds) AND
+       (category_id IN (SELECT id FROM dc) OR year_id IN (SELECT id FROM dy))),
+       count(*) FILTER (WHERE NOT (category_id IN (SELECT id FROM dc) OR year_id IN (SELECT id FROM dy))) FROM sets
+UNION ALL SELECT 'cards', count(*), count(*) FILTER (WHERE category_id IN (SELECT id FROM dc)
+       OR year_id IN (SELECT id FROM dy) OR set_id IN (SELECT id FROM ds)),
+       count(*) FILTER (WHERE NOT (category_id IN (SELECT id FROM dc) OR year_id IN (SELECT id FROM dy)
+       OR set_id IN (SELECT id FROM ds))) FROM cards
+UNION ALL SELECT 'populations', count(*), count(*) FILTER (WHERE card_uid IN (SELECT card_uid FROM dk)),
+       count(*) FILTER (WHERE card_uid NOT IN (SELECT card_uid FROM dk)) FROM populations
+"""

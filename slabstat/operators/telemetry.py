@@ -261,3 +261,42 @@ win AS (SELECT name, count(*) AS recent_count, avg(value) AS recent_avg, max(val
 SELECT c.name, c.current, coalesce(w.recent_count, 0) AS recent_count, w.recent_avg, w.recent_max, w.recent_min
 FROM cur c LEFT JOIN win w USING (name)
 """
+RUN_STATS_SQL = """
+WITH m AS (
+  SELECT run_id, name, seq, ts, kind, lead(kind) OVER w AS next_kind, lag(kind) OVER w AS prev_kind
+  FROM span_events WHERE kind IN ('start', 'end')
+  WINDOW w AS (PARTITION BY run_id, name ORDER BY ts, seq)),
+spans AS (SELECT run_id, name FROM m WHERE kind = 'end' AND prev_kind = 'start'),
+b AS (SELECT run_id, min(ts) FILTER (WHERE name = 'weekly_run' AND kind = 'start') AS rs, min(ts) AS first_ts,
+             max(ts) FILTER (WHERE name = 'weekly_run' AND kind = 'end') AS ended_at
+      FROM span_events GROUP BY run_id),
+c AS (SELECT run_id, count(*) FILTER (WHERE name = 'crawl_sports') AS categories,
+             count(*) FILTER (WHERE name = 'crawl_years') AS years,
+             count(*) FILTER (WHERE name = 'crawl_sets') AS sets,
+             count(*) FILTER (WHERE name = 'crawl_cards') AS cards
+      FROM spans GROUP BY run_id),
+e AS (SELECT run_id, count(*) AS errors FROM m
+      WHERE kind = 'start' AND name <> 'weekly_run' AND coalesce(next_kind, '') <> 'end' GROUP BY run_id),
+r AS (SELECT b.run_id, coalesce(rs, first_ts) AS started_at, ended_at,
+             (epoch_us(ended_at) - epoch_us(coalesce(rs, first_ts))) / 1000000.0 AS runtime_seconds,
+             coalesce(c.categories, 0) AS categories, coalesce(c.years, 0) AS years,
+             coalesce(c.sets, 0) AS sets, coalesce(c.cards, 0) AS cards, coalesce(e.errors, 0) AS errors
+      FROM b LEFT JOIN c USING (run_id) LEFT JOIN e USING (run_id))
+SELECT run_id, started_at, ended_at, runtime_seconds,
+       CASE WHEN runtime_seconds IS NOT NULL THEN printf('%d:%02d:%02d',
+            CAST(floor(runtime_seconds) AS BIGINT) // 3600, (CAST(floor(runtime_seconds) AS BIGINT) % 3600) // 60,
+            CAST(floor(runtime_seconds) AS BIGINT) % 60) END AS runtime_text,
+       categories, years, sets, cards, errors
+FROM r
+"""
+RUN_COMPARISON_SQL = """
+WITH s AS (""" + RUN_STATS_SQL + """),
+ok AS (SELECT * FROM s WHERE ended_at IS NOT NULL AND runtime_seconds > 0)
+SELECT (SELECT count(*) FROM s) AS runs, (SELECT count(*) FROM ok) AS successful,
+       (SELECT run_id FROM ok ORDER BY runtime_seconds, run_id LIMIT 1) AS fastest_run_id,
+       (SELECT run_id FROM ok ORDER BY runtime_seconds DESC, run_id LIMIT 1) AS slowest_run_id,
+       CASE WHEN (SELECT count(*) FROM ok) >= 2 THEN
+            (SELECT (max(runtime_seconds) - min(runtime_seconds)) / max(runtime_seconds) * 100.0 FROM ok) END
+         AS improvement_pct,
+       (SELECT max(cards / runtime_seconds) FROM ok) AS best_cards_per_second
+"""

@@ -27,6 +27,7 @@ SQL_CASES = [
     ("upsert_categories", J.upsert_categories_job, D.UPSERT_CATEGORIES_SQL),
     ("upsert_years", J.upsert_years_job, D.UPSERT_YEARS_SQL),
     ("insert_if_absent", J.insert_if_absent_job, D.INSERT_IF_ABSENT_SQL),
+    ("cascade_delete", J.cascade_delete_job, D.CASCADE_DELETE_SQL),
 ]
 
 

@@ -26,6 +26,8 @@ SQL_CASES = [
     ("labelled_counters", J.labelled_counters_job, TM.LABELLED_COUNTERS_SQL),
     ("duration_histogram", J.duration_histogram_job, TM.DURATION_HISTOGRAM_SQL),
     ("recent_metrics", J.recent_metrics_job, TM.RECENT_METRICS_SQL),
+    ("run_stats", J.run_stats_job, TM.RUN_STATS_SQL),
+    ("run_comparison", J.run_comparison_job, TM.RUN_COMPARISON_SQL),
 ]
 
 
