@@ -29,6 +29,7 @@ def test_pages_match_sql(spark, name, job, sql, sf):
     assert_same(job(spark, root), sql, root)
 
 
+# Report pages below are made up for the test.
 LISTING_WITH_LINKS = """<table>
 <tr><th>Sport</th><th>Sets</th><th>Items</th><th>Graded</th></tr>
 <tr><td><a href="/pop-report/Baseball"><img src="/b.png">Baseball</a></td><td>12</td><td>340</td><td>1,200</td></tr>

@@ -84,6 +84,7 @@ def test_json_contains_types_must_match(spark):
 
 
 def test_audit_ingest_rules(spark):
+    # Made-up audit events for the test; row 5 carries deliberately cut JSON.
     rows = [(1, "warning", "SUCCESS", 5, None), (2, "TRACE", None, 1, '{"a": 1}'),
             (3, "INFO", "STARTED", 1, None), (4, "INFO", "SUCCESS", -1, None),
             (5, "INFO", None, None, '{"a": '), (6, "debug", "PARTIAL", 0, "[1]")]
