@@ -101,3 +101,27 @@ def prefix_max(df: DataFrame, order: str, value: str, seed=None,
     if seed is not None:
         parts.append(F.lit(seed))
     return out.withColumn("prefix_max", F.greatest(*parts)).drop("_part", "_local", "_carry")
+
+
+def with_last_before(df: DataFrame, groups: Sequence[str], order: Sequence[str], value: Column,
+                     name: str, n_partitions: int | None = None) -> DataFrame:
+    """Add column ``name``: the last non-NULL ``value`` among the rows before
+    each row in its group by ``order`` (NULL when there is none). Computed
+    per range partition and carried across partitions through a small
+    per-(partition, group) table, like ``with_previous``."""
+    groups, order = list(groups), list(order)
+    tagged = df.withColumn("_v", value)
+    parted = _parts(tagged, groups + order, n_partitions)
+    before = (Window.partitionBy("_part", *groups).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, -1))
+    local = parted.withColumn("_local", F.last("_v", ignorenulls=True).over(before))
+    lasts = (parted.filter(F.col("_v").isNotNull()).groupBy("_part", *groups)
+             .agg(F.max_by("_v", F.struct(*[F.col(o) for o in order])).alias("_pl")))
+    # A partition with no value of its own inherits from the nearest earlier one.
+    parts = parted.select("_part", *groups).distinct()
+    spans = parts.join(lasts.select("_part", *groups, "_pl"), ["_part", *groups], "left")
+    spans = spans.withColumn("_inherit", F.last("_pl", ignorenulls=True).over(
+        Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+    out = local.join(spans.select("_part", *groups, "_inherit"), ["_part", *groups], "left")
+    return (out.withColumn(name, F.coalesce("_local", "_inherit"))
+            .drop("_part", "_v", "_local", "_inherit"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabstat.functions.columns import duration_ms, duration_seconds, hms_text
-from slabstat.operators.ordered import top_k, with_previous
+from slabstat.operators.ordered import top_k, with_last_before, with_previous
 
 RUN_SPAN = "weekly_run"
 LEVEL_SPANS = {"categories": "crawl_sports", "years": "crawl_years", "sets": "crawl_sets",
@@ -56,15 +56,14 @@ def operation_spans(events: DataFrame) -> DataFrame:
 
 def checkpoint_offsets(events: DataFrame) -> DataFrame:
     """Milliseconds from the open start to each checkpoint of the same
-    (run_id, name); checkpoints with no open start give nothing."""
+    (run_id, name); checkpoints with no open start give nothing. The open
+    start is the last start or end mark before the checkpoint when that mark
+    is a start."""
     ev = events.select("run_id", "name", "seq", "ts", "kind")
-    w = (Window.partitionBy("run_id", "name").orderBy("ts", "seq")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    last_start = F.last(F.when(F.col("kind") == "start", F.col("ts")), ignorenulls=True).over(w)
-    last_mark = F.last(F.when(F.col("kind") != "checkpoint", F.col("kind")), ignorenulls=True).over(w)
-    out = ev.withColumn("_start", last_start).withColumn("_mark", last_mark)
-    return (out.filter((F.col("kind") == "checkpoint") & (F.col("_mark") == "start"))
-            .select("run_id", "name", "ts", duration_ms("_start", "ts").alias("since_start_ms")))
+    mark = F.when(F.col("kind") != "checkpoint", F.struct(F.col("kind").alias("k"), F.col("ts").alias("t")))
+    out = with_last_before(ev, ["run_id", "name"], ["ts", "seq"], mark, "_mark")
+    return (out.filter((F.col("kind") == "checkpoint") & (F.col("_mark.k") == "start"))
+            .select("run_id", "name", "ts", duration_ms("_mark.t", "ts").alias("since_start_ms")))
 
 
 def profile_summary(spans: DataFrame) -> DataFrame:

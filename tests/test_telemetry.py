@@ -115,3 +115,20 @@ def test_run_comparison_and_report(spark, root):
     assert len(cmp) == 1 and cmp[0].runs >= cmp[0].successful
     assert J.run_report_job(spark, root).count() == J.run_stats_job(spark, root).count()
     assert J.query_log_summary_job(spark, root).collect()[0].total > 0
+
+
+def test_checkpoint_offsets_split_groups(spark):
+    from slabstat.operators.ordered import with_last_before
+    # start 0, checkpoint 1, end 2, checkpoint 3, start 4, checkpoint 6
+    rows = [(1, 1, "s", "start", 0), (2, 1, "s", "checkpoint", 1), (3, 1, "s", "end", 2),
+            (4, 1, "s", "checkpoint", 3), (5, 1, "s", "start", 4), (6, 1, "s", "checkpoint", 6)]
+    ev = spark.createDataFrame(rows, "seq long, run_id long, name string, kind string, t long") \
+        .withColumn("ts", F.timestamp_seconds("t")).drop("t")
+    got = sorted((r.ts.second, r.since_start_ms) for r in TM.checkpoint_offsets(ev).collect())
+    assert got == [(1, 1000.0), (6, 2000.0)]
+    df = spark.range(300).select((F.col("id") % 2).alias("g"), F.col("id").alias("o"),
+                                 F.when(F.col("id") % 7 == 0, F.col("id")).alias("v"))
+    out = with_last_before(df, ["g"], ["o"], F.col("v"), "last", n_partitions=5).collect()
+    for r in out:
+        prior = [x for x in range(r.o) if x % 2 == r.g and x % 7 == 0]
+        assert r.last == (prior[-1] if prior else None)
