@@ -140,10 +140,11 @@ _PLAIN_JSON_TEXT = r"^[\x20\x21\x23-\x5b\x5d-\x7e]*$"
 
 
 def json_string(c) -> Column:
-    """A text as a JSON string literal with ASCII-only output: quotes,
-    backslashes and control characters escaped, and every non-ASCII character
-    written as ``\\uXXXX`` in lower-case hex (surrogate pairs above U+FFFF).
-    Texts that need no escaping take a fast path."""
+    """A text as a JSON string literal with printable-ASCII output: quotes,
+    backslashes and control characters escaped, and every character outside
+    space..tilde (DEL and all non-ASCII) written as ``\\uXXXX`` in lower-case
+    hex (surrogate pairs above U+FFFF). Texts that need no escaping take a
+    fast path."""
     c = _col(c)
 
     def esc(ch: Column) -> Column:
@@ -155,7 +156,7 @@ def json_string(c) -> Column:
                      else chain.when(cp == code, F.lit(text)))
         return (chain
                 .when(cp < 32, F.format_string("\\u%04x", cp))
-                .when(cp < 128, ch)
+                .when(cp < 127, ch)
                 .when(cp <= 0xFFFF, F.format_string("\\u%04x", cp))
                 .otherwise(F.format_string("\\u%04x\\u%04x",
                                            F.lit(0xD800) + F.shiftright(off, 10),

@@ -62,3 +62,9 @@ def test_card_uid_matches_json_md5(spark, parts):
     df = spark.createDataFrame([tuple(parts)], "a string, b string, c string, d string")
     got = df.select(C.card_uid("a", "b", "c", "d")).collect()[0][0]
     assert got == hashlib.md5(json.dumps(parts).encode()).hexdigest()
+
+
+def test_json_string_edge_characters(spark):
+    texts = ["\x7f", "\x00", "\x1f", "~", " ", "퟿", "", "\U0001f600", 'q"\\', "é"]
+    got = _one(spark, texts, C.json_string)
+    assert got == [json.dumps(t) for t in texts]
