@@ -158,3 +158,21 @@ def test_hierarchy_walk_reaches_levels(spark, root):
     levels = {r.level for r in out.collect()}
     assert {"categories", "years", "sets", "cards"} <= levels
     assert out.groupBy("level", "url").count().filter("count > 1").count() == 0
+
+
+def test_scan_html_files(spark, scratch):
+    from slabstat.sources.captures import scan_html_files
+    # Pages saved as files; made up for the test.
+    files = {"index.html": LISTING_WITH_LINKS, "Baseball/index.html": LISTING_ROWS,
+             "Baseball/1989/Set A.html": "<table><tr><td>x</td></tr></table>"}
+    for rel, html in files.items():
+        path = os.path.join(scratch, "pages", rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write(html)
+    got = {r.url: (r.level, r.sport) for r in scan_html_files(spark, os.path.join(scratch, "pages")).collect()}
+    base = "https://grading.example/pop-report"
+    assert got == {base: ("categories", None), base + "/Baseball": ("years", "Baseball"),
+                   base + "/Baseball/1989/Set A": ("cards", "Baseball")}
+    rows = P.extract_categories(scan_html_files(spark, os.path.join(scratch, "pages"))).collect()
+    assert [r.name for r in rows] == ["Baseball"]
