@@ -78,15 +78,27 @@ def orphan_rows(child: DataFrame, column: str, parent: DataFrame, parent_column:
 
 
 def orphan_check(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One finding per declared link: child rows without a parent (repeats
-    counted each time), severity error."""
+    """One finding per declared link: child rows without a parent (a NULL
+    value counts; repeats counted each time), severity error. Each child
+    table is read once: it is left-joined to the distinct keys of each of its
+    parents and all its links are counted in one aggregate."""
     parts = []
+    children = {}
     for child, col, parent, pcol in FOREIGN_KEYS:
-        n = orphan_rows(tables[child].select(col), col, tables[parent], pcol).agg(
-            F.count(F.lit(1)).alias("violations"))
-        parts.append(n.select(F.lit(f"{child}.{col}").alias("check"),
-                              F.lit(f"{parent}.{pcol}").alias("parent"), "violations",
-                              F.lit("error").alias("severity")))
+        children.setdefault(child, []).append((col, parent, pcol))
+    for child, links in children.items():
+        df = tables[child].select(*{col for col, _, _ in links})
+        for i, (col, parent, pcol) in enumerate(links):
+            keys = (tables[parent].select(F.col(pcol).alias(f"_k{i}")).distinct()
+                    .withColumn(f"_hit{i}", F.lit(True)))
+            df = df.join(keys, df[col] == keys[f"_k{i}"], "left")
+        counts = df.agg(*[F.count_if(F.col(f"_hit{i}").isNull()).alias(f"n{i}")
+                          for i in range(len(links))])
+        rows = F.explode(F.array(*[F.struct(F.lit(f"{child}.{col}").alias("check"),
+                                            F.lit(f"{parent}.{pcol}").alias("parent"),
+                                            F.col(f"n{i}").cast("bigint").alias("violations"))
+                                   for i, (col, parent, pcol) in enumerate(links)]))
+        parts.append(counts.select(rows.alias("r")).select("r.*", F.lit("error").alias("severity")))
     return _union(parts)
 
 
@@ -142,16 +154,22 @@ def split_by_rules(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
 def format_check(feed: DataFrame, grades: DataFrame) -> DataFrame:
     """Text formats: four-digit feed years, and grade labels of digits with at
     most one decimal place, in the feed and the grades table. Nothing is
-    trimmed; NULL passes."""
-    def one(df, col, rule, pattern):
-        c = F.col(col)
-        return df.agg(F.count(c).alias("checked"),
-                      F.count_if(c.isNotNull() & ~full_match(c, pattern)).alias("violations")
-                      ).select(F.lit(rule).alias("rule"), "checked", "violations",
-                               F.lit("warning").alias("severity"))
-    return _union([one(feed, "year", "feed_year", FOUR_DIGITS),
-                   one(feed, "tag_grade", "feed_grade", GRADE_PATTERN),
-                   one(grades, "grade_label", "grade_label", GRADE_PATTERN)])
+    trimmed; NULL passes. The feed is read once for both of its rules."""
+    def rule(c: str, pattern: str):
+        col = F.col(c)
+        return F.count(col), F.count_if(col.isNotNull() & ~full_match(col, pattern))
+
+    y_checked, y_bad = rule("year", FOUR_DIGITS)
+    g_checked, g_bad = rule("tag_grade", GRADE_PATTERN)
+    f = feed.agg(y_checked.alias("yc"), y_bad.alias("yb"), g_checked.alias("gc"), g_bad.alias("gb"))
+    l_checked, l_bad = rule("grade_label", GRADE_PATTERN)
+    g = grades.agg(l_checked.alias("checked"), l_bad.alias("violations"))
+    warn = F.lit("warning").alias("severity")
+    feed_rows = F.explode(F.array(
+        F.struct(F.lit("feed_year").alias("rule"), F.col("yc").alias("checked"), F.col("yb").alias("violations")),
+        F.struct(F.lit("feed_grade").alias("rule"), F.col("gc").alias("checked"), F.col("gb").alias("violations"))))
+    return _union([f.select(feed_rows.alias("r")).select("r.*", warn),
+                   g.select(F.lit("grade_label").alias("rule"), "checked", "violations", warn)])
 
 
 def schema_contract(spark: SparkSession, present: Mapping[str, Sequence[str] | None],
