@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -307,7 +308,9 @@ def hierarchy_walk(captures: DataFrame, sports: Sequence[str] = (),
     one pass, and build the next level's URLs from the entries found."""
     spark = captures.sparkSession
     shared_dir(spark)
-    pages = latest_pages(captures).select("page_url", "html")
+    # Every round joins its URLs to the same pages; keep them instead of
+    # re-aggregating all captures five times (recomputed if an executor is lost).
+    pages = latest_pages(captures).select("page_url", "html").persist(StorageLevel.MEMORY_AND_DISK)
     frontier = spark.createDataFrame([(base, "categories", None, None)],
                                      "url string, level string, sport string, year string")
     reached = []
@@ -344,7 +347,9 @@ def hierarchy_walk(captures: DataFrame, sports: Sequence[str] = (),
     out = reached[0]
     for r in reached[1:]:
         out = out.unionByName(r)
-    return out.groupBy("level", "url").agg(F.max("stored").alias("stored"))
+    result = out.groupBy("level", "url").agg(F.max("stored").alias("stored")).checkpoint(eager=True)
+    pages.unpersist()
+    return result
 
 
 # DuckDB statements of the results, over captures and the core tables

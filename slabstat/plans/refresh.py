@@ -26,7 +26,7 @@ from slabstat.operators import reports as R
 from slabstat.operators.html import read_pages
 from slabstat.operators.merge import KEEP, merge
 from slabstat.plans import feed as feed_jobs
-from slabstat.session import new_store
+from slabstat.session import new_store, shared_dir
 from slabstat.sources import monthly
 from slabstat.sources.tables import SPECS, read_table, table_exists
 
@@ -64,7 +64,10 @@ def discovery_rows(captures: DataFrame):
     """Entries of every level as discovery rows: a dict of DataFrames per
     table, plus the quarantined entries with their reasons."""
     pages = chosen_pages(captures)
-    read = read_pages(pages.select("url", "page_url", "parts", "depth", "fetched_at", "html"))
+    # Parse every page once: the four tables below all read these rows.
+    shared_dir(captures.sparkSession)
+    read = (read_pages(pages.select("url", "page_url", "parts", "depth", "fetched_at", "html"))
+            .drop("html").checkpoint(eager=True))
     elems = (read.select("url", "parts", "depth", "fetched_at", F.explode("elements").alias("e"))
              .select("url", "parts", "depth", "fetched_at", "e.*")
              .filter((F.col("name") != "") & (F.upper("name") != "TOTALS")))
@@ -103,7 +106,6 @@ def discovery_rows(captures: DataFrame):
                   .groupBy("page_url").agg(F.min("card_name").alias("card_name"),
                                            F.min("link").alias("card_url")))
     detail_pages = (read.filter(F.col("depth") == 4)
-                    .join(pages.select("url", "page_url"), "url")
                     .join(card_names, "page_url", "left"))
     rows = detail_pages.select(
         _part(0).alias("sport"), _part(1).alias("year"), _part(2).alias("set_title"),
