@@ -35,3 +35,38 @@ def test_report_matches_sql(spark, name, job, sql, order, sf):
     import os
     root = os.path.join(os.environ["TEST_DATA_DIR"], sf)
     assert_same(job(spark, root), sql, root, ordered_by=order)
+
+
+def test_rollup_levels_add_up(spark, root):
+    rows = J.totals_rollup_report(spark, root).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r.scope, []).append(r)
+    parent_of = {"card": ("set", lambda r: (r.sport, r.year, r.set_title)),
+                 "set": ("year", lambda r: (r.sport, r.year)),
+                 "year": ("sport", lambda r: (r.sport,))}
+    key_of = {"set": lambda r: (r.sport, r.year, r.set_title), "year": lambda r: (r.sport, r.year),
+              "sport": lambda r: (r.sport,)}
+    for child, (parent, key) in parent_of.items():
+        sums = {}
+        for r in by[child]:
+            s = sums.setdefault(key(r), [0, 0])
+            s[0] += r.num_cards
+            s[1] += r.total_graded
+        for p in by[parent]:
+            assert sums[key_of[parent](p)] == [p.num_cards, p.total_graded], (parent, p)
+
+
+def test_results_do_not_depend_on_partitioning(spark, odd_root):
+    from oracle import normalize
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = [normalize(j(spark, odd_root).collect()) for j in
+               (J.grade_distribution_report, J.population_change_report, J.totals_rollup_report)]
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = [normalize(j(spark, odd_root).collect()) for j in
+                (J.grade_distribution_report, J.population_change_report, J.totals_rollup_report)]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
