@@ -526,30 +526,46 @@ def card_totals_tree(categories, years, sets, cards, populations, snapshots) ->
                     F.coalesce("card_graded", F.lit(0)).alias("card_graded")))
 
 
-_SCOPES = {0: "card", 1: "set", 3: "year", 7: "sport"}
-
-
 def totals_rollup(categories, years, sets, cards, populations, snapshots) -> DataFrame:
     """Stored totals at sport, year, set and card scope, with no grand total.
 
     num_sets counts distinct sets below, num_cards and total_items distinct
     cards below, total_graded sums the latest snapshot's counts of those
-    cards. One ROLLUP pass computes all four levels."""
-    tree = card_totals_tree(categories, years, sets, cards, populations, snapshots)
-    tree = tree.withColumn("year_text", F.col("year").cast("string"))
-    rolled = (tree.rollup("sport", "year_text", "set_name", "card_uid")
-              .agg(F.grouping_id().alias("_gid"),
-                   F.count_distinct("set_id").alias("num_sets"),
-                   F.count_distinct("card_id").alias("num_cards"),
-                   F.sum("card_graded").alias("total_graded")))
-    scope = F.when(F.col("_gid") == 0, "card")
-    for gid, name in list(_SCOPES.items())[1:]:
-        scope = scope.when(F.col("_gid") == gid, name)
-    return (rolled.filter(F.col("_gid") != 15)
-            .select(scope.alias("scope"), "sport", F.col("year_text").alias("year"),
-                    F.col("set_name").alias("set_title"), "card_uid", "num_sets", "num_cards",
-                    F.col("num_cards").alias("total_items"),
-                    F.coalesce("total_graded", F.lit(0)).cast("bigint").alias("total_graded")))
+    cards. Cards are aggregated once per card and once per set; the year and
+    sport scopes then add up the per-set rows, so the card table is shuffled
+    about twice rather than once per scope. Adding per-set distinct counts is
+    exact because a card id (unique in cards) belongs to one set."""
+    tree = (card_totals_tree(categories, years, sets, cards, populations, snapshots)
+            .withColumn("year", F.col("year").cast("string")))
+    null = F.lit(None).cast("string")
+    card = (tree.groupBy("sport", "year", "set_name", "card_uid")
+            .agg(F.count_distinct("set_id").alias("num_sets"),
+                 F.count_distinct("card_id").alias("num_cards"),
+                 F.sum("card_graded").alias("total_graded"))
+            .select(F.lit("card").alias("scope"), "sport", "year", F.col("set_name").alias("set_title"),
+                    "card_uid", "num_sets", "num_cards", "total_graded"))
+    per_set = (tree.groupBy("set_id", "sport", "year", "set_name")
+               .agg(F.count_distinct("card_id").alias("num_cards"),
+                    F.sum("card_graded").alias("total_graded")))
+
+    def level(scope: str, keys: list[str]) -> DataFrame:
+        agg = per_set.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_sets"),
+                                         F.sum("num_cards").alias("num_cards"),
+                                         F.sum("total_graded").alias("total_graded"))
+        cols = {"sport": F.col("sport"), "year": F.col("year") if "year" in keys else null,
+                "set_title": F.col("set_name") if "set_name" in keys else null}
+        return agg.select(F.lit(scope).alias("scope"), cols["sport"].alias("sport"),
+                          cols["year"].alias("year"), cols["set_title"].alias("set_title"),
+                          null.alias("card_uid"), "num_sets", "num_cards", "total_graded")
+
+    rows = (card.unionByName(level("set", ["sport", "year", "set_name"]))
+            .unionByName(level("year", ["sport", "year"]))
+            .unionByName(level("sport", ["sport"])))
+    return rows.select("scope", "sport", "year", "set_title", "card_uid",
+                       F.col("num_sets").cast("bigint").alias("num_sets"),
+                       F.col("num_cards").cast("bigint").alias("num_cards"),
+                       F.col("num_cards").cast("bigint").alias("total_items"),
+                       F.coalesce("total_graded", F.lit(0)).cast("bigint").alias("total_graded"))
 
 
 TOTALS_ROLLUP_SQL = """
