@@ -96,21 +96,31 @@ def totals_rollup_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_population_reports(spark: SparkSession, root: str, store: str | None = None,
-                               as_of: datetime | None = None) -> tuple[DataFrame, str]:
-    """Flatten populations into the monthly-partitioned history under
-    ``store`` (a fresh folder in the shared folder by default). Quarantined
-    rows go to ``<store>/_quarantine``. Returns the valid rows as written and
-    the folder of the history table."""
+                               as_of: datetime | None = None,
+                               history: str | None = None) -> tuple[DataFrame, str]:
+    """Flatten populations into the monthly-partitioned history.
+
+    With ``history`` naming an existing history folder, the rows are merged
+    into it: only the months present are rewritten, stored keys keep their
+    created_at and get updated_at = as_of. Otherwise a new history is written
+    under ``store`` (a fresh folder in the shared folder by default).
+    Quarantined rows go to ``<store>/_quarantine``. Returns the rows of the
+    history and its folder."""
     store = store or new_store(spark, "population_reports")
     as_of = as_of or datetime.now(timezone.utc)
     valid, bad = R.population_reports(*_t(spark, root, "populations", "grades", "snapshots"))
-    stamped = (valid.withColumn("created_at", F.lit(as_of))
-               .withColumn("updated_at", F.lit(as_of)))
-    monthly.write_months(stamped, f"{store}/population_reports")
     bad.write.mode("overwrite").parquet(f"{store}/_quarantine")
-    written = monthly.read_months(spark, f"{store}/population_reports")
+    if history is not None and monthly.exists(spark, history):
+        path = history
+        upsert_population_reports(spark, path, valid, as_of)
+    else:
+        path = f"{store}/population_reports"
+        stamped = (valid.withColumn("created_at", F.lit(as_of))
+                   .withColumn("updated_at", F.lit(as_of)))
+        monthly.write_months(stamped, path)
+    written = monthly.read_months(spark, path)
     return (written.select("card_uid", "grade_label", "snapshot_date", "population_count",
-                           "total_graded", "snapshot_month"), f"{store}/population_reports")
+                           "total_graded", "snapshot_month"), path)
 
 
 def population_report_refresh_job(spark: SparkSession, root: str) -> DataFrame:

@@ -33,6 +33,13 @@ def write_months(df: DataFrame, path: str, files_per_month: int = 8) -> None:
      .parquet(path))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a history folder exists, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def read_months(spark: SparkSession, path: str) -> DataFrame:
     schema = SPECS["population_reports"].schema
     data_schema = type(schema)([f for f in schema.fields if f.name not in ("id",)])

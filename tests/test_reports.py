@@ -70,3 +70,17 @@ def test_results_do_not_depend_on_partitioning(spark, odd_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_refresh_into_existing_history_keeps_created_at(spark, small_root, scratch):
+    from datetime import datetime, timezone
+    from slabstat.sources import monthly
+    first = datetime(2025, 1, 1, tzinfo=timezone.utc)
+    later = datetime(2025, 2, 1, tzinfo=timezone.utc)
+    _, path = J.refresh_population_reports(spark, small_root, store=scratch + "/a", as_of=first)
+    before = monthly.read_months(spark, path).count()
+    J.refresh_population_reports(spark, small_root, store=scratch + "/b", as_of=later, history=path)
+    after = monthly.read_months(spark, path)
+    assert after.count() == before
+    assert after.filter(F.col("created_at") != F.lit(first)).count() == 0
+    assert after.filter(F.col("updated_at") != F.lit(later)).count() == 0
