@@ -66,10 +66,6 @@ def upsert_sets(sets: DataFrame, batch: DataFrame, as_of, counts: str = COALESCE
                  insert_defaults={"is_active": F.lit(True), "created_at": F.lit(as_of)})
 
 
-CARD_ATTRIBUTES = ["category_id", "year_id", "set_id", "card_number", "player", "detail_url",
-                   "image_url", "subset_name", "variation", "cert_number"]
-
-
 def upsert_cards(cards: DataFrame, batch: DataFrame, as_of) -> DataFrame:
     """Upsert cards by card_uid: every attribute the batch supplies is
     overwritten, NULLs included; id is kept; updated_at touched."""

@@ -133,7 +133,3 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, key: Sequence[str],
             new = new.withColumn(c, (insert_defaults or {}).get(c, F.lit(None)))
     new = new.select(*[F.col(c).cast(target.schema[c].dataType) for c in target.columns])
     return target.unionByName(new)
-
-
-def empty_like(spark, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)

@@ -4,6 +4,7 @@ from datetime import datetime
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from slabstat.functions import columns as C
 
@@ -68,3 +69,17 @@ def test_json_string_edge_characters(spark):
     texts = ["\x7f", "\x00", "\x1f", "~", " ", "퟿", "", "\U0001f600", 'q"\\', "é"]
     got = _one(spark, texts, C.json_string)
     assert got == [json.dumps(t) for t in texts]
+
+
+def test_capture_key_canonical_json_and_month_bounds(spark):
+    df = spark.createDataFrame([("https://h/x", '{"b": 1, "a": [2, {"d": 1, "c": 0}]}',
+                                 datetime(2024, 12, 31, 23, 59))],
+                               "url string, js string, ts timestamp")
+    r = df.select(C.capture_key(url="url").alias("k"),
+                  C.capture_key(category=F.lit("cards"), key=F.lit("Baseball")).alias("k2"),
+                  C.canonical_json("js").alias("j"), C.month_start("ts").alias("m0"),
+                  C.next_month_start("ts").alias("m1")).collect()[0]
+    assert r.k == hashlib.md5(b"https://h/x").hexdigest() and r.k2 == "cards:Baseball"
+    assert r.j == json.dumps(json.loads('{"b": 1, "a": [2, {"d": 1, "c": 0}]}'), sort_keys=True,
+                             separators=(",", ":"))
+    assert (r.m0, r.m1) == (datetime(2024, 12, 1), datetime(2025, 1, 1))
