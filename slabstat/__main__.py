@@ -31,6 +31,7 @@ def jobs() -> dict:
             for suffix in ("_job", "_report"):
                 if name.endswith(suffix):
                     name = name[: -len(suffix)]
+                    break
             found[name] = fn
     return found
 
