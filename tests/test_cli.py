@@ -6,7 +6,7 @@ def test_cli_lists_jobs_by_plain_name():
     for name in ("grade_distribution", "grade_row_merge", "capture_freshness", "validation_summary",
                  "stream_ingest", "discovery_ingest", "weekly_refresh", "run_report"):
         assert name in names
-    assert all(not n.endswith(("_job", "_report")) for n in names)
+    assert all(not n.endswith("_job") for n in names)
 
 
 def test_cli_runs_a_job(spark, small_root, capsys):
