@@ -90,9 +90,36 @@ def table_counts_report(spark: SparkSession, root: str) -> DataFrame:
     return R.table_counts(**{n: read_table(spark, root, n) for n in names})
 
 
-def totals_rollup_report(spark: SparkSession, root: str) -> DataFrame:
-    return R.totals_rollup(*_t(spark, root, "categories", "years", "sets", "cards",
-                               "populations", "snapshots"))
+def totals_rollup_report(spark: SparkSession, root: str, store: str | None = None,
+                         as_of: datetime | None = None) -> DataFrame:
+    """Totals at every scope. The per-sport, per-year and per-set totals and
+    the rollup rows (metrics as a map) are upserted into the stored totals
+    tables: those in ``root`` when present, written to ``store``."""
+    from slabstat.operators import dimensions as D
+    from slabstat.sources.tables import SPECS, table_exists
+    store = store or new_store(spark, "totals")
+    as_of = as_of or datetime.now(timezone.utc)
+    core = _t(spark, root, "categories", "years", "sets", "cards", "populations", "snapshots")
+    rollup = R.totals_rollup(*core)
+    rollup.write.mode("overwrite").parquet(f"{store}/_rollup")
+    rollup = spark.read.parquet(f"{store}/_rollup")
+
+    def stored(name):
+        return (read_table(spark, root, name) if table_exists(spark, root, name)
+                else spark.createDataFrame([], SPECS[name].schema))
+
+    for name, key, batch in zip(("category_totals", "year_totals", "set_totals"),
+                                ("category_id", "year_id", "set_id"), R.totals_by_ids(*core)):
+        D.upsert_totals(stored(name), batch, key, as_of).write.mode("overwrite").parquet(
+            f"{store}/{name}.parquet")
+    metrics = F.create_map(*[x for c in ("num_sets", "num_cards", "total_items", "total_graded")
+                             for x in (F.lit(c), F.col(c).cast("double"))])
+    rows = rollup.select("scope", "sport", "year", "set_title",
+                         F.col("card_uid").alias("card_name"), metrics.alias("metrics"),
+                         F.lit(0).alias("_seq"))
+    D.upsert_totals_rollups(stored("totals_rollups"), rows, "_seq", as_of).write.mode(
+        "overwrite").parquet(f"{store}/totals_rollups.parquet")
+    return rollup
 
 
 def refresh_population_reports(spark: SparkSession, root: str, store: str | None = None,

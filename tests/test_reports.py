@@ -84,3 +84,14 @@ def test_refresh_into_existing_history_keeps_created_at(spark, small_root, scrat
     assert after.count() == before
     assert after.filter(F.col("created_at") != F.lit(first)).count() == 0
     assert after.filter(F.col("updated_at") != F.lit(later)).count() == 0
+
+
+def test_totals_rollup_writes_totals_tables(spark, small_root, scratch):
+    out = J.totals_rollup_report(spark, small_root, store=scratch + "/totals")
+    n_sports = out.filter(F.col("scope") == "sport").count()
+    rollups = spark.read.parquet(scratch + "/totals/totals_rollups.parquet")
+    assert rollups.count() == out.count()
+    assert rollups.filter(F.size("metrics") != 4).count() == 0
+    cats = spark.read.parquet(scratch + "/totals/category_totals.parquet")
+    assert cats.count() >= 1 and cats.filter(F.col("last_updated").isNull()).count() == 0
+    assert n_sports >= 1
