@@ -71,6 +71,11 @@ def needs_javascript(captures: DataFrame) -> DataFrame:
                     r.alias("reason")))
 
 
+def drop_totals_rows(df: DataFrame, col: str = "name") -> DataFrame:
+    """Drop entries with an empty name or the name TOTALS in any case."""
+    return df.filter((F.col(col) != "") & (F.upper(col) != "TOTALS"))
+
+
 def page_elements(captures: DataFrame, level: str, with_sport: bool = False) -> DataFrame:
     """Report entries of the stored pages of one level, one row per element
     that survives the drops (empty names and TOTALS in any case); ``pos`` is
@@ -79,8 +84,7 @@ def page_elements(captures: DataFrame, level: str, with_sport: bool = False) ->
     pages = (captures.filter((F.col("level") == level) & F.col("html").isNotNull())
              .select(*cols, "html"))
     read = read_pages(pages).select(*cols, F.explode("elements").alias("e"))
-    return (read.select(*cols, "e.*")
-            .filter((F.col("name") != "") & (F.upper("name") != "TOTALS")))
+    return drop_totals_rows(read.select(*cols, "e.*"))
 
 
 def _metric(i: int) -> Column:
@@ -322,9 +326,8 @@ def hierarchy_walk(captures: DataFrame, sports: Sequence[str] = (),
             break
         found = read_pages(here.filter(F.col("html").isNotNull())
                            .select("url", "sport", "year", "html"))
-        e = (found.select("url", "sport", "year", F.explode("elements").alias("e"))
-             .select("url", "sport", "year", "e.*")
-             .filter((F.col("name") != "") & (F.upper("name") != "TOTALS")))
+        e = drop_totals_rows(found.select("url", "sport", "year", F.explode("elements").alias("e"))
+                             .select("url", "sport", "year", "e.*"))
         if level == "categories":
             if sports:
                 e = e.filter(F.col("name").isin(list(sports)))

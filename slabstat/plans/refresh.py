@@ -68,9 +68,9 @@ def discovery_rows(captures: DataFrame):
     shared_dir(captures.sparkSession)
     read = (read_pages(pages.select("url", "page_url", "parts", "depth", "fetched_at", "html"))
             .drop("html").checkpoint(eager=True))
-    elems = (read.select("url", "parts", "depth", "fetched_at", F.explode("elements").alias("e"))
-             .select("url", "parts", "depth", "fetched_at", "e.*")
-             .filter((F.col("name") != "") & (F.upper("name") != "TOTALS")))
+    elems = P.drop_totals_rows(
+        read.select("url", "parts", "depth", "fetched_at", F.explode("elements").alias("e"))
+        .select("url", "parts", "depth", "fetched_at", "e.*"))
     years = (elems.filter(F.col("depth") == 1)
              .select(_part(0).alias("sport"), canonical_year("name").alias("year"),
                      F.col("fetched_at").alias("discovered_at"), "name"))

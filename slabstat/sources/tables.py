@@ -154,6 +154,18 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
+def register_views(spark: SparkSession, root: str, names=None) -> list[str]:
+    """Register each stored table as a temporary view under its own name, so
+    SQL users and BI tools can query them with ``spark.sql``. Returns the
+    names registered (tables missing from ``root`` are skipped)."""
+    done = []
+    for name in names or SPECS:
+        if table_exists(spark, root, name):
+            read_table(spark, root, name).createOrReplaceTempView(name)
+            done.append(name)
+    return done
+
+
 def conform(df: DataFrame, name: str) -> DataFrame:
     """Select a table's columns in spec order and cast them to the spec types."""
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in SPECS[name].schema.fields])

@@ -95,3 +95,11 @@ def test_totals_rollup_writes_totals_tables(spark, small_root, scratch):
     cats = spark.read.parquet(scratch + "/totals/category_totals.parquet")
     assert cats.count() >= 1 and cats.filter(F.col("last_updated").isNull()).count() == 0
     assert n_sports >= 1
+
+
+def test_views_answer_sql(spark, small_root):
+    from slabstat.sources.tables import register_views
+    names = register_views(spark, small_root)
+    assert {"cards", "populations", "grades", "snapshots"} <= set(names)
+    n = spark.sql("SELECT count(*) AS n FROM populations p JOIN grades g ON g.id = p.grade_id").first().n
+    assert n > 0
