@@ -132,3 +132,32 @@ def test_checkpoint_offsets_split_groups(spark):
     for r in out:
         prior = [x for x in range(r.o) if x % 2 == r.g and x % 7 == 0]
         assert r.last == (prior[-1] if prior else None)
+
+
+def test_audit_events_from_logging_calls(spark):
+    # Made-up logging calls for the test, like a component's own smoke test.
+    calls = [("log", "info", "Test info message", "database_test", None, None, None, None, None, None),
+             ("log", "WARNING", "Test warning message", "database_test", None, None, None, None, None, None),
+             ("operation", None, None, "database_test", "TEST_OPERATION", None, None, None, None, None),
+             ("performance", None, None, "database_test", "TEST_PERFORMANCE", None, 150, None, None, None),
+             ("error", None, "Test error message", "database_test", "TEST_ERROR", None, None, "ValueError",
+              "Test error", '{"test": "context"}'),
+             ("scraping_start", None, None, None, None, None, None, None, None, None)]
+    df = spark.createDataFrame(calls, "kind string, level string, message string, component string, "
+                               "operation string, status string, execution_time_ms bigint, "
+                               "error_type string, error_message string, context string")
+    for c, t in (("sport", "string"), ("year", "string"), ("set_name", "string"),
+                 ("items_found", "bigint"), ("table_name", "string"), ("record_count", "bigint"),
+                 ("created_at", "timestamp")):
+        df = df.withColumn(c, F.lit("Baseball") if c == "sport" else F.lit(None).cast(t))
+    rows = A.audit_events(df).collect()
+    got = [(r.level, r.message, r.operation, r.status, r.context) for r in rows]
+    assert got == [
+        ("INFO", "Test info message", None, None, None),
+        ("WARNING", "Test warning message", None, None, None),
+        ("INFO", "Operation: TEST_OPERATION", "TEST_OPERATION", "SUCCESS", None),
+        ("INFO", "Performance: TEST_PERFORMANCE completed in 150ms", "TEST_PERFORMANCE", None, None),
+        ("ERROR", "Test error message", "TEST_ERROR", "FAILURE", '{"test": "context"}'),
+        ("INFO", "Operation: SCRAPING_START", "SCRAPING_START", "STARTED", '{"sport":"Baseball"}'),
+    ]
+    assert rows[-1].component == "scraper"
