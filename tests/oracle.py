@@ -51,6 +51,16 @@ def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def _close(x, y) -> bool:
+    """Equal, with doubles compared to a relative 1e-9 (sums of large values
+    depend on the order of addition)."""
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
 def normalize(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
@@ -69,7 +79,7 @@ def assert_same(df, sql: str, root: str, ordered_by: list[str] | None = None) ->
     a, b = normalize(got), normalize(expected)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _close(x, y), (x, y)
     if ordered_by:
         idx = [df.columns.index(c) for c in ordered_by]
         got_keys = [tuple(_norm(r[i]) for i in idx) for r in got]
