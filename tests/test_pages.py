@@ -176,3 +176,52 @@ def test_scan_html_files(spark, scratch):
                    base + "/Baseball/1989/Set A": ("cards", "Baseball")}
     rows = P.extract_categories(scan_html_files(spark, os.path.join(scratch, "pages"))).collect()
     assert [r.name for r in rows] == ["Baseball"]
+
+
+def test_rendered_listing_pages_round_trip(spark, root):
+    """Render one listing page per (category, year) from the sets table,
+    read it back, and get the same set names and counts."""
+    import html as H
+    import pyarrow.parquet as pq
+    sets = pq.read_table(os.path.join(root, "sets.parquet")).to_pylist()
+    pages, expected = {}, []
+    for s in sets:
+        url = f"https://grading.example/pop-report/{s['category_id']}/{s['year_id']}"
+        nums = ["" if s["num_sets"] is None else str(s["num_sets"]),
+                "" if s["total_items"] is None else f"{s['total_items']:,}"]
+        href = H.escape(f"/pop-report/{s['category_id']}/{s['year_id']}/{s['set_name']}", quote=True)
+        row = (f"<tr><td><a href=\"{href}\">{H.escape(s['set_name'])}</a></td>"
+               f"<td>{nums[0]}</td><td>{nums[1]}</td>")
+        pages.setdefault(url, []).append(row)
+        grades = [x for x in nums if x]
+        if s["set_name"].strip() and s["set_name"].strip().upper() != "TOTALS":
+            expected.append((url, s["set_name"].strip(), grades))
+    caps = _captures(spark, [(u, "<table><tr><th>Set</th></tr>" + "".join(rows) + "</table>", "sets", "x")
+                             for u, rows in pages.items()])
+    got = [(r.url, r.set_name, list(r.grades)) for r in P.extract_sets(caps).collect()]
+    assert sorted(got) == sorted(expected)
+
+
+def test_rendered_card_pages_round_trip(spark, odd_root):
+    """Render one card page per card URL from feed rows (a header row, then
+    one row per certificate, the cert cell left out when there is none), read
+    the first table back, and get the same cells in order."""
+    import html as H
+    import pyarrow.parquet as pq
+    feed = pq.read_table(os.path.join(odd_root, "grade_row_feed.parquet")).to_pylist()
+    pages, expected = {}, {}
+    for r in feed:
+        cells = [r["rank"] or "", r["tag_grade"] or "", r["completed_date_raw"] or ""]
+        if r["cert_number"] is not None:
+            cells.append(r["cert_number"])
+        pages.setdefault(r["card_url"], []).append("<tr>" + "".join(
+            f"<td>{H.escape(c)}</td>" for c in cells) + "</tr>")
+        expected.setdefault(r["card_url"], []).append(tuple(
+            [c.strip() for c in cells[:3]] + [cells[3].strip() if len(cells) > 3 else None]))
+    header = "<h1>x</h1><table><tr><th>Rank</th><th>Grade</th><th>Completed</th><th>Cert</th></tr>"
+    caps = _captures(spark, [(u, header + "".join(rows) + "</table><table><tr><td>9</td><td>9</td>"
+                              "<td>9</td></tr></table>", "details", None) for u, rows in pages.items()])
+    got = {}
+    for r in P.extract_grade_rows(caps).orderBy("url", "pos").collect():
+        got.setdefault(r.url, []).append((r.rank, r.tag_grade, r.completed, r.cert_number))
+    assert got == expected
