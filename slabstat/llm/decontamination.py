@@ -26,8 +26,9 @@ NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 def _template(word: Column) -> Column:
     """The template form of a word. Words all in capitals count as ordinary."""
     plain = F.lower(word)
-    return F.when((word >= "0") & (word < ":"), NUMBER).when((word != plain) & (word != F.upper(word)), NAME) \
-        .when(plain.isin(*UNITS), UNIT).otherwise(plain)
+    known = lambda w: F.when(w.isin(*UNITS), UNIT).otherwise(w)
+    return F.when((word >= "0") & (word < ":"), NUMBER).when(word == plain, known(word)) \
+        .when(word == F.upper(word), known(plain)).otherwise(NAME)
 
 
 def _is_slot(form: Column) -> Column:
@@ -35,17 +36,22 @@ def _is_slot(form: Column) -> Column:
 
 
 def _windows(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, at, hash, first, last, forms): every window of five words of
-    `text`, with the hashes of its outer words as written, letter case aside.
-    Neighbouring windows cover every word between them that way."""
-    words = texts.select(*keys, F.regexp_extract_all("text", F.lit(r"([\p{L}\p{M}\p{N}]+)"), F.lit(1)).alias("words")) \
-        .filter(F.size("words") >= WINDOW)
-    hashed = words.select(*keys, F.transform("words", lambda w: F.xxhash64(_template(w))).alias("forms"),
-                          F.transform("words", lambda w: F.xxhash64(F.lower(w))).alias("raw"))
-    return hashed.select(*keys, "forms", F.inline(F.transform(
-        F.sequence(F.lit(0), F.size("forms") - WINDOW), lambda i: F.struct(
-            i.alias("at"), F.xxhash64(*[F.get("forms", i + k) for k in range(WINDOW)]).alias("hash"),
-            F.get("raw", i).alias("first"), F.get("raw", i + (WINDOW - 1)).alias("last")))))
+    """(keys, words, forms, at, hash): every window of five words of `text`.
+
+    The arrays belong to the whole text. Reading them after the windows are
+    filtered costs nothing for the windows that go.
+    """
+    words = texts.select(*keys, F.split("text", r"[^\p{L}\p{M}\p{N}]+").alias("words"))
+    forms = words.select(*keys, "words", F.transform("words", lambda w: F.xxhash64(_template(w))).alias("forms"))
+    spots = F.when(F.size("forms") >= WINDOW, F.sequence(F.lit(0), F.size("forms") - WINDOW))
+    return forms.select(*keys, "words", "forms", F.explode(spots).alias("at")) \
+        .withColumn("hash", F.xxhash64(*[F.get("forms", F.col("at") + k) for k in range(WINDOW)]))
+
+
+def _outer_words() -> list[Column]:
+    """The first and last word of a window, letter case aside. Neighbouring
+    windows cover every word between them that way."""
+    return [F.lower(F.get("words", "at")).alias("first"), F.lower(F.get("words", F.col("at") + (WINDOW - 1))).alias("last")]
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
@@ -57,7 +63,7 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     some_word = ~F.lit(True)
     for k in range(WINDOW):
         some_word = some_word | ~_is_slot(form(k))
-    rows = _windows(items, ["item_id", "item"]).filter(some_word).select(
+    rows = _windows(items, ["item_id", "item"]).filter(some_word).select("*", *_outer_words()).select(
         "item_id", "item", F.col("at").alias("item_at"), "hash",
         F.when(_is_slot(form(0)), F.col("first")).alias("item_first"),
         F.when(_is_slot(form(WINDOW - 1)), F.col("last")).alias("item_last"))
@@ -80,8 +86,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     items = written(_item_windows(benchmark), "benchmark-windows")
     wanted = bit_filter(items.select(slot_of(F.col("hash")).alias("slot")).distinct())
     texts = docs.select(F.col("doc_id").cast("long"), _text_key(), F.col("text").cast("string").alias("text"))
-    rows = _windows(texts, ["doc_id", "text_key"]).drop("forms").withColumn("slot", slot_of(F.col("hash")))
-    met = passing(rows, "slot", wanted).filter("passes").join(items, "hash")
+    rows = _windows(texts, ["doc_id", "text_key"]).withColumn("slot", slot_of(F.col("hash")))
+    met = passing(rows, "slot", wanted).filter("passes") \
+        .select("doc_id", "text_key", "at", "hash", *_outer_words()).join(items, "hash")
     values = lambda a, b: F.collect_set(F.when(F.col(a).isNotNull(), F.struct(F.col(a).alias("old"), F.col(b).alias("new"))))
     key = ["doc_id", "text_key", "item_id", "item", "windows"]
     lines = met.groupBy(*key, (F.col("at") - F.col("item_at")).alias("shift")).agg(
