@@ -15,9 +15,10 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slabstat.llm.bit_filter import bit_filter, passing, slot_of
 from slabstat.llm.components import components
 from slabstat.llm.store import read_table, written
 
@@ -46,14 +47,20 @@ def simhash(text: str | None, shingle: int = 3) -> int:
 
 
 def add_fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """(doc_id, fp) of every row of `docs`; `fp` holds the 64 bits as a bigint."""
+    """(doc_id, row_key, fp) of every row of `docs`: `fp` holds the 64 bits as a
+    bigint, `row_key` tells rows apart whose ids repeat."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.array([simhash(t.as_py(), shingle) for t in batch.column("text")], np.uint64)
-            yield pa.record_batch([batch.column("doc_id"), pa.array(found.view(np.int64))], ["doc_id", "fp"])
+            yield pa.record_batch([*batch.columns[:2], pa.array(found.view(np.int64))], ["doc_id", "row_key", "fp"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(scan, "doc_id long, fp long")
+    return docs.select(F.col("doc_id").cast("long"), _row_key(), F.col("text").cast("string")).mapInArrow(
+        scan, "doc_id long, row_key long, fp long")
+
+
+def _row_key() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row_key")
 
 
 def _masked_halves(prints: DataFrame) -> DataFrame:
@@ -102,7 +109,8 @@ def _links_in_crowds(crowd: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, crowd: int = 128) -> DataFrame:
-    """(doc_id, fp, component_id) for every row of `docs` (doc_id, text).
+    """(doc_id, row_key, fp, component, component_id) for every row of `docs`
+    (doc_id, text).
 
     `component_id` is the smallest doc_id reachable over links of at most three
     differing bits. Rows with equal fingerprints count once in the search. Where
@@ -126,8 +134,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, crowd: int = 128) -> Data
     named = prints.join(label, prints.fp == label.node, "left") \
         .select("fp", "first_id", F.coalesce("component", "fp").alias("component"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return rows.join(named.join(least, "component").select("fp", "component_id"), "fp") \
-        .select("doc_id", "fp", "component_id")
+    return rows.join(named.join(least, "component").select("fp", "component", "component_id"), "fp") \
+        .select("doc_id", "row_key", "fp", "component", "component_id")
 
 
 def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
@@ -137,11 +145,16 @@ def near_duplicate_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_per_group(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """The rows of `docs` that are the first of their near-duplicate group.
-
-    Of rows that repeat a doc_id, all that belong to its group's first id stay
-    together only if their texts differ; exact repeats collapse to one row.
-    """
-    groups = near_duplicates(docs, shingle)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, docs.doc_id.eqNullSafe(kept.doc_id), "left_semi").dropDuplicates()
+    """The rows of `docs` that stay: one per near-duplicate group, the one with
+    the smallest doc_id, all columns unchanged. Rows in no group pass without a
+    shuffle, nulls among the ids come last."""
+    rows = written(near_duplicates(docs, shingle).select("row_key", "component"), "near-copies")
+    groups = rows.groupBy("component").count().filter("count > 1").select("component")
+    members = written(rows.join(groups, "component").select(F.col("row_key").alias("member"), "component").distinct(), "members")
+    packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), _row_key())
+    tested = passing(packed.withColumn("slot", slot_of(F.col("row_key"))), "slot",
+                     bit_filter(members.select(slot_of(F.col("member")).alias("slot")).distinct()))
+    order = F.struct(F.col("doc.doc_id").isNull().alias("last"), F.col("doc.doc_id"), F.xxhash64("doc").alias("then"))
+    maybe = tested.filter("passes").join(members, F.col("row_key") == F.col("member"), "left") \
+        .groupBy(F.col("component").isNull(), F.coalesce("component", "row_key")).agg(F.min_by("doc", order).alias("doc"))
+    return tested.filter("not passes").select("doc.*").unionByName(maybe.select("doc.*"))

@@ -55,9 +55,10 @@ def test_groups_match_all_pairs(spark, monkeypatch, crowd):
             v ^= 1 << bit if bit < 63 else -1 << 63
         values.append(v)
     rows = [(i, v) for i, v in enumerate(values)] + [(900, values[5]), (None, values[7])]
+    table = spark.createDataFrame(rows, "doc_id long, fp long").withColumn("row_key", F.xxhash64("doc_id"))
     monkeypatch.setattr(FP, "add_fingerprints", lambda docs, shingle: docs)
     got = {(r.doc_id, r.fp): r.component_id for r in
-           FP.near_duplicates(spark.createDataFrame(rows, "doc_id long, fp long"), crowd=crowd).collect()}
+           FP.near_duplicates(table, crowd=crowd).collect()}
     tops = union_find(set(values), 3)
     least = {}
     for i, v in rows:
