@@ -9,8 +9,6 @@ import os
 
 import duckdb
 
-TABLES = ("categories", "years", "grades", "snapshots", "sets", "cards", "populations",
-          "grade_row_feed", "captures", "audit_logs", "metric_samples", "span_events")
 
 
 def data_root(sf: str = "sf0.01") -> str:
@@ -20,10 +18,9 @@ def data_root(sf: str = "sf0.01") -> str:
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        path = os.path.join(root, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for file in sorted(os.listdir(root)):
+        if file.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {file[:-8]} AS SELECT * FROM read_parquet('{os.path.join(root, file)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
