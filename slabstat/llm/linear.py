@@ -15,11 +15,11 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def train(rows: Iterable[tuple[np.ndarray, np.ndarray, float]], dims: int, epochs: int = 4, alpha: float = 0.3,
+def train(rows: Iterable[tuple[np.ndarray, np.ndarray | float, float]], dims: int, epochs: int = 4, alpha: float = 0.3,
           beta: float = 1.0, l1: float = 0.1, l2: float = 1.0, seed: int = 7) -> np.ndarray:
     """Weights, the last one being the bias, from rows of (features without
-    repeats, values, target from 0 to 1). Without rows all weights are zero."""
-    rows = [(np.append(f, dims), np.append(v, 1).astype(np.float64), t) for f, v, t in rows]
+    repeats, their values or one for all, target from 0 to 1). Without rows all weights are zero."""
+    rows = list(rows)
     z, n = np.zeros(dims + 1), np.zeros(dims + 1)
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
@@ -28,7 +28,9 @@ def train(rows: Iterable[tuple[np.ndarray, np.ndarray, float]], dims: int, epoch
     order = np.random.default_rng(seed)
     for _ in range(epochs):
         for k in order.permutation(len(rows)):
-            at, values, target = rows[k]
+            features, values, target = rows[k]
+            at = np.append(features, dims)
+            values = np.append(np.broadcast_to(values, len(features)), 1.0)
             w = weights(z[at], n[at])
             slope = (sigmoid(w @ values) - target) * values
             step = (np.sqrt(n[at] + slope ** 2) - np.sqrt(n[at])) / alpha

@@ -152,7 +152,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> n
         lambda b: scan(b, True), "votes long, features array<int>").toArrow()
     rows = sorted(zip(sample.column("features").to_numpy(zero_copy_only=False), sample.column("votes").to_pylist()),
                   key=lambda r: (len(r[0]), r[1], r[0].tobytes()))
-    return train(((f, np.ones(len(f)), toxic[v]) for f, v in rows), 1 << BITS, epochs=6, alpha=1.0, l1=3.0, l2=0.0)
+    return train(((f, 1.0, toxic[v]) for f, v in rows), 1 << BITS, epochs=6, alpha=1.0, l1=3.0, l2=0.0)
 
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
