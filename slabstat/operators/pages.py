@@ -154,18 +154,21 @@ def extract_grade_rows(captures: DataFrame) -> DataFrame:
                        F.get("cells", 2).alias("completed"), F.get("cells", 3).alias("cert_number"))
 
 
-def choose_capture(captures: DataFrame, force: bool = False, fallback: bool = True) -> DataFrame:
+def choose_capture(captures: DataFrame, force: bool = False, fallback: bool = True,
+                   with_time: bool = False) -> DataFrame:
     """Per URL, pick the plain or rendered copy to extract from.
 
     plain/rendered = the latest copy of that kind (greatest fetched_at, ties
     to the greater html, NULL html last). The rendered copy is wanted when
     forced, when plain html is missing and fallback is on, or when plain html
     needs a browser. ``needs_render`` lists URLs that want a render but have
-    no rendered html."""
+    no rendered html. ``with_time`` adds when the chosen copy was fetched."""
     order = F.struct("fetched_at", "html")
     agg = captures.groupBy("url").agg(
         F.max_by("html", F.when(~F.col("rendered"), order)).alias("plain_html"),
         F.max_by("html", F.when(F.col("rendered"), order)).alias("rendered_html"),
+        F.max(F.when(~F.col("rendered"), F.col("fetched_at"))).alias("plain_at"),
+        F.max(F.when(F.col("rendered"), F.col("fetched_at"))).alias("rendered_at"),
         F.max(F.when(F.col("rendered"), F.lit(True))).alias("has_rendered"))
     plain = F.col("plain_html")
     wanted = F.lit(force) | (plain.isNull() & F.lit(fallback)) | F.coalesce(js_reason(plain).isNotNull(),
@@ -174,8 +177,9 @@ def choose_capture(captures: DataFrame, force: bool = False, fallback: bool = Tr
     source = (F.when(wanted & has_html, F.lit("rendered"))
               .when(~wanted & plain.isNotNull(), F.lit("plain")))
     html = F.when(source == "rendered", F.col("rendered_html")).when(source == "plain", plain)
+    at = F.when(source == "rendered", F.col("rendered_at")).when(source == "plain", F.col("plain_at"))
     return agg.select("url", source.alias("source"), html.alias("html"),
-                      (wanted & ~has_html).alias("needs_render"))
+                      (wanted & ~has_html).alias("needs_render"), *[at.alias("fetched_at")] * with_time)
 
 
 def latest_pages(captures: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -345,8 +349,10 @@ def hierarchy_walk(captures: DataFrame, sports: Sequence[str] = (),
             frontier = (e.filter(F.col("link").isNotNull())
                         .select(F.col("link").alias("url"), F.lit("details").alias("level"),
                                 "sport", "year"))
-        # Cut the lineage between rounds; the checkpoint lives in the shared folder.
-        frontier = frontier.checkpoint(eager=True)
+        # A page counts once however often it is linked. The checkpoint cuts the
+        # lineage between rounds and lives in the shared folder.
+        frontier = (frontier.groupBy("url", "level").agg(F.min(F.struct("sport", "year")).alias("of"))
+                    .select("url", "level", "of.sport", "of.year").checkpoint(eager=True))
     out = reached[0]
     for r in reached[1:]:
         out = out.unionByName(r)

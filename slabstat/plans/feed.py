@@ -64,8 +64,9 @@ def snapshot_build_job(spark: SparkSession, root: str, store: str | None = None,
     store = store or new_store(spark, "snapshot")
     counts = write_table(FD.snapshot_counts(_feed(spark, root), as_of), f"{store}/_counts")
     snapshots = read_table(spark, root, "snapshots")
-    snap_id = D.stable_id(F.lit("snapshot"), F.lit(as_of).cast("string"))
-    new_snap = (spark.range(1).select(snap_id.alias("id"), F.lit(as_of).cast("timestamp").alias("captured_at"),
+    known = snapshots.filter(F.col("captured_at") == F.lit(as_of)).agg(F.min("id")).first()[0]
+    snap_id = F.lit(known) if known is not None else D.stable_id(F.lit("snapshot"), F.lit(as_of).cast("string"))
+    new_snap = (spark.range(0 if known is not None else 1).select(snap_id.alias("id"), F.lit(as_of).cast("timestamp").alias("captured_at"),
                                       F.lit("feed").alias("source"), F.lit(True).alias("is_complete")))
     snapshots.unionByName(new_snap).write.mode("overwrite").parquet(f"{store}/snapshots.parquet")
     grades = read_table(spark, root, "grades")
@@ -82,7 +83,9 @@ def snapshot_build_job(spark: SparkSession, root: str, store: str | None = None,
     pops = (counts.join(F.broadcast(gid), "grade_value")
             .select(F.lit(snap_id).alias("snapshot_id"), "card_uid", "grade_id", "count",
                     "total_graded"))
-    pops.write.mode("append").parquet(f"{store}/populations.parquet")
+    # One partition per snapshot: a repeated run replaces its own rows only.
+    (pops.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_id").parquet(f"{store}/populations.parquet"))
     return counts
 
 

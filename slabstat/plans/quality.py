@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,9 +65,6 @@ def stored_columns(spark: SparkSession, root: str, names) -> dict[str, list[str]
     out = {}
     for n in names:
         path = table_path(root, n)
-        if not os.path.exists(path) and "://" not in path:
-            out[n] = None
-            continue
         try:
             out[n] = spark.read.parquet(path).columns
         except AnalysisException:

@@ -36,23 +36,22 @@ REFRESH_AS_OF = datetime(2024, 12, 30, tzinfo=timezone.utc)
 
 
 def chosen_pages(captures: DataFrame) -> DataFrame:
-    """The copy of each URL to read, with its URL path parts and the time it
-    was fetched (the latest capture of the URL). A page that wants a render
-    nobody stored is read from its latest stored copy instead."""
-    choice = P.choose_capture(captures)
+    """The copy of each URL to read, with its URL path parts and the time that
+    copy was fetched. A page that wants a render nobody stored is read from its
+    latest stored copy instead. ``depth`` is NULL outside the report base."""
+    choice = P.choose_capture(captures, with_time=True)
     latest = (captures.filter(F.col("html").isNotNull()).groupBy("url")
-              .agg(F.max_by("html", F.struct("fetched_at", "rendered", "html")).alias("_latest")))
-    when = captures.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"))
+              .agg(F.max(F.struct("fetched_at", "rendered", "html")).alias("_latest")))
     path = F.expr(f"substring(page_url, {len(BASE) + 2})")
     choice = (choice.join(latest, "url", "left")
-              .withColumn("html", F.coalesce("html", "_latest")).drop("_latest")
+              .withColumn("fetched_at", F.when(F.col("html").isNull(), F.col("_latest.fetched_at"))
+                          .otherwise(F.col("fetched_at")))
+              .withColumn("html", F.coalesce("html", "_latest.html")).drop("_latest")
               .filter(F.col("html").isNotNull()))
-    return (choice.join(when, "url")
-            .withColumn("page_url", spaced_url("url"))
-            .filter((F.col("page_url") == BASE) | F.col("page_url").startswith(BASE + "/"))
+    return (choice.withColumn("page_url", spaced_url("url"))
             .withColumn("parts", F.when(F.col("page_url") == BASE, F.array().cast("array<string>"))
-                        .otherwise(F.split(path, "/")))
-            .withColumn("depth", F.size("parts")))
+                        .when(F.col("page_url").startswith(BASE + "/"), F.split(path, "/")))
+            .withColumn("depth", F.when(F.col("parts").isNotNull(), F.size("parts"))))
 
 
 def _part(i: int):
@@ -67,7 +66,7 @@ def discovery_rows(captures: DataFrame):
     # Parse every page once: the four tables below all read these rows.
     shared_dir(captures.sparkSession)
     read = (read_pages(pages.select("url", "page_url", "parts", "depth", "fetched_at", "html"))
-            .drop("html").checkpoint(eager=True))
+            .checkpoint(eager=True))
     elems = P.drop_totals_rows(
         read.select("url", "parts", "depth", "fetched_at", F.explode("elements").alias("e"))
         .select("url", "parts", "depth", "fetched_at", "e.*"))
@@ -83,7 +82,7 @@ def discovery_rows(captures: DataFrame):
         F.lit(True).alias("is_active"), "discovered_at")
     # Numeric cells after the name, keyed by their position in the row.
     metric_map = F.map_from_entries(F.filter(
-        F.transform(F.slice("cells", 2, 100), lambda c, i: F.struct(
+        F.transform(F.slice("cells", F.lit(2), F.size("cells")), lambda c, i: F.struct(
             F.concat(F.lit("cell_"), (i + 1).cast("string")).alias("k"),
             digits_to_int(F.regexp_replace(c, ",", "")).cast("double").alias("v"))),
         lambda kv: kv["v"].isNotNull()))
@@ -102,15 +101,17 @@ def discovery_rows(captures: DataFrame):
         F.when(F.size("cells") > 1, metric_map).alias("metrics"),
         F.lit(True).alias("is_active"), F.col("fetched_at").alias("discovered_at"), "link")
     card_names = (cards.filter(F.col("link").isNotNull())
-                  .select(spaced_url("link").alias("page_url"), "card_name", "link")
-                  .groupBy("page_url").agg(F.min("card_name").alias("card_name"),
-                                           F.min("link").alias("card_url")))
-    detail_pages = (read.filter(F.col("depth") == 4)
-                    .join(card_names, "page_url", "left"))
+                  .groupBy(spaced_url("link").alias("page_url"))
+                  .agg(F.min(F.struct("sport", "year", "set_title", "card_name", "link")).alias("card")))
+    # A card page takes its names from the set page that links to it. Without
+    # one, what follows the set in its path is the card, slashes included.
+    detail_pages = (read.join(card_names, "page_url", "left")
+                    .filter(F.col("card").isNotNull() | (F.col("depth") >= 4)))
+    named = lambda field, i: F.coalesce(F.col(f"card.{field}"), _part(i)).alias(field)
     rows = detail_pages.select(
-        _part(0).alias("sport"), _part(1).alias("year"), _part(2).alias("set_title"),
-        F.coalesce("card_name", _part(3)).alias("card_name"),
-        F.coalesce("card_url", "url").alias("card_url"), "fetched_at",
+        named("sport", 0), named("year", 1), named("set_title", 2),
+        F.coalesce("card.card_name", F.array_join(F.slice("parts", F.lit(4), F.size("parts")), "/")).alias("card_name"),
+        F.coalesce("card.link", "url").alias("card_url"), "fetched_at",
         F.posexplode("grade_rows").alias("pos", "cells"))
     grade_rows = rows.select(
         "sport", "year", "set_title", "card_name", "card_url",
@@ -123,10 +124,13 @@ def discovery_rows(captures: DataFrame):
         F.lit("card_grade_rows").alias("table_name"),
         F.concat_ws(" / ", "sport", "year", "set_title", "card_name", "rank").alias("entry"),
         F.lit("cert_number is NULL").alias("reason"))
+    unplaced = (read.filter(F.col("depth").isNull()).join(card_names, "page_url", "left_anti").select(
+        F.lit("pages").alias("table_name"), F.col("url").alias("entry"),
+        F.lit("page is outside the report base and no set page links to it").alias("reason")))
     tables = {"years_index": years_index, "sets_per_year": sets,
               "cards_per_set": cards.drop("link"),
               "card_grade_rows": grade_rows.filter(F.col("cert_number").isNotNull())}
-    return tables, bad_years.unionByName(bad_rows)
+    return tables, bad_years.unionByName(bad_rows).unionByName(unplaced)
 
 
 _KEYS = {"years_index": ["sport", "year"], "sets_per_year": ["sport", "year", "set_title"],

@@ -30,15 +30,22 @@ def _samples(spark, root):
     return read_table(spark, root, "metric_samples")
 
 
-def audit_ingest_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
-    """Normalise the raw audit events; append accepted rows to the audit table
-    and to a JSON-lines file, and quarantine the rest with the reason."""
+def audit_ingest_job(spark: SparkSession, root: str, store: str | None = None,
+                     batch: str | None = None) -> DataFrame:
+    """Normalise one batch of raw audit events: accepted rows go to the audit
+    table and to JSON-lines files, the rest to quarantine with the reason.
+    Each batch has a folder of its own, named by ``batch`` or by a digest of
+    its rows, so a repeated run replaces its own files. Returns the batch."""
     store = store or new_store(spark, "audit")
-    ok, bad = A.audit_ingest(_audit(spark, root))
-    ok.write.mode("append").parquet(f"{store}/audit_logs")
-    stored = spark.read.parquet(f"{store}/audit_logs")
-    A.audit_json_lines(stored).write.mode("append").text(f"{store}/audit_jsonl")
-    bad.write.mode("append").parquet(f"{store}/_quarantine")
+    raw = _audit(spark, root)
+    if batch is None:
+        n, digest = raw.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)"))).first()
+        batch = f"{n}-{digest or 0}"
+    ok, bad = A.audit_ingest(raw)
+    ok.write.mode("overwrite").parquet(f"{store}/audit_logs/batch={batch}")
+    stored = spark.read.schema(ok.schema).parquet(f"{store}/audit_logs/batch={batch}")
+    A.audit_json_lines(stored).write.mode("overwrite").text(f"{store}/audit_jsonl/batch={batch}")
+    bad.write.mode("overwrite").parquet(f"{store}/_quarantine/batch={batch}")
     return stored
 
 

@@ -225,3 +225,12 @@ def test_rendered_card_pages_round_trip(spark, odd_root):
     for r in P.extract_grade_rows(caps).orderBy("url", "pos").collect():
         got.setdefault(r.url, []).append((r.rank, r.tag_grade, r.completed, r.cert_number))
     assert got == expected
+
+
+def test_stray_tags_and_signs_keep_a_row_together():
+    from slabstat.operators.html import read_page
+    page = ("<table><tr><td>a < b</td><td>2</div></td><td>3</td></tr></table>"
+            "<a href='/pop-report/x'>one<a href='/pop-report/y'>two</a>")
+    got = read_page(page)
+    assert got["grade_rows"] == [["a < b", "2", "3"]]
+    assert [e["name"] for e in got["elements"]] == ["one", "two"]

@@ -39,3 +39,33 @@ def test_weekly_refresh_writes_every_step(spark, small_root, scratch):
     assert out[("snapshot", "snapshots")] == read_table(spark, small_root, "snapshots").count() + 1
     assert out[("reports", "population_reports")] > 0
     assert out[("totals", "totals_rollup")] > 0
+
+
+def test_discovery_keeps_slashed_names_long_rows_and_copy_times(spark):
+    from datetime import datetime
+
+    from slabstat.plans import refresh
+    # Pages made up for the test: a card name with a slash, a row of 150 cells,
+    # a later fetch that failed, and a page outside the report.
+    card = f"{refresh.BASE}/Golf/1999/Links/Gold /50"
+    cells = "".join(f"<td>{i}</td>" for i in range(149))
+    pages = [(card, "<table><tr><td>1</td><td>10</td><td>2024-01-02</td><td>T1</td></tr></table>" + " " * 600, 1),
+             (card, None, 5),
+             (f"{refresh.BASE}/Golf/1999", f"<table><tr><td>Links</td>{cells}</tr></table>" + " " * 600, 2),
+             ("https://elsewhere.example/x", "<p>text</p>" + " " * 600, 3)]
+    captures = spark.createDataFrame([(u, h, datetime(2024, 1, d), False, None, None) for u, h, d in pages],
+                                     "url string, html string, fetched_at timestamp, rendered boolean, level string, sport string")
+    tables, bad = refresh.discovery_rows(captures)
+    row = tables["card_grade_rows"].first()
+    assert (row.sport, row.year, row.set_title, row.card_name, row.discovered_at.day) == ("Golf", "1999", "Links", "Gold /50", 1)
+    assert len(tables["sets_per_year"].first().metrics) == 149
+    assert [r.entry for r in bad.filter("table_name = 'pages'").collect()] == ["https://elsewhere.example/x"]
+
+
+def test_a_second_snapshot_build_changes_nothing(spark, small_root, scratch):
+    from slabstat.plans import feed
+    feed.snapshot_build_job(spark, small_root, scratch)
+    tables = lambda: [spark.read.parquet(f"{scratch}/{t}.parquet").count() for t in ("snapshots", "grades", "populations")]
+    first = tables()
+    feed.snapshot_build_job(spark, small_root, scratch)
+    assert tables() == first

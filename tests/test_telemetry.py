@@ -134,30 +134,37 @@ def test_checkpoint_offsets_split_groups(spark):
         assert r.last == (prior[-1] if prior else None)
 
 
-def test_audit_events_from_logging_calls(spark):
-    # Made-up logging calls for the test, like a component's own smoke test.
-    calls = [("log", "info", "Test info message", "database_test", None, None, None, None, None, None),
-             ("log", "WARNING", "Test warning message", "database_test", None, None, None, None, None, None),
-             ("operation", None, None, "database_test", "TEST_OPERATION", None, None, None, None, None),
-             ("performance", None, None, "database_test", "TEST_PERFORMANCE", None, 150, None, None, None),
-             ("error", None, "Test error message", "database_test", "TEST_ERROR", None, None, "ValueError",
-              "Test error", '{"test": "context"}'),
-             ("scraping_start", None, None, None, None, None, None, None, None, None)]
-    df = spark.createDataFrame(calls, "kind string, level string, message string, component string, "
-                               "operation string, status string, execution_time_ms bigint, "
-                               "error_type string, error_message string, context string")
-    for c, t in (("sport", "string"), ("year", "string"), ("set_name", "string"),
-                 ("items_found", "bigint"), ("table_name", "string"), ("record_count", "bigint"),
-                 ("created_at", "timestamp")):
-        df = df.withColumn(c, F.lit("Baseball") if c == "sport" else F.lit(None).cast(t))
-    rows = A.audit_events(df).collect()
-    got = [(r.level, r.message, r.operation, r.status, r.context) for r in rows]
-    assert got == [
-        ("INFO", "Test info message", None, None, None),
-        ("WARNING", "Test warning message", None, None, None),
-        ("INFO", "Operation: TEST_OPERATION", "TEST_OPERATION", "SUCCESS", None),
-        ("INFO", "Performance: TEST_PERFORMANCE completed in 150ms", "TEST_PERFORMANCE", None, None),
-        ("ERROR", "Test error message", "TEST_ERROR", "FAILURE", '{"test": "context"}'),
-        ("INFO", "Operation: SCRAPING_START", "SCRAPING_START", "STARTED", '{"sport":"Baseball"}'),
-    ]
-    assert rows[-1].component == "scraper"
+def test_audit_events_follow_the_rules_of_each_call(spark):
+    # Calls made up for the test: unknown level, given status, an error without
+    # component or message, a database call without count.
+    rows = [{"kind": "log", "level": "notice", "message": "disk at 80 percent", "component": "storage"},
+            {"kind": "operation", "operation": "ROTATE_KEYS", "component": "vault", "status": "PARTIAL"},
+            {"kind": "error", "error_message": "no route"},
+            {"kind": "database", "operation": "VACUUM", "table_name": "cards"},
+            {"kind": "scraping_complete", "sport": "Hockey", "items_found": 7}]
+    calls = spark.createDataFrame(rows, A.CALL_COLUMNS)
+    got = {r.message: (r.level, r.component, r.status, r.context) for r in A.audit_events(calls).collect()}
+    assert got == {
+        "disk at 80 percent": ("INFO", "storage", None, None),
+        "Operation: ROTATE_KEYS": ("INFO", "vault", "PARTIAL", None),
+        "Error in unknown component": ("ERROR", None, "FAILURE", "{}"),
+        "Operation: VACUUM": ("INFO", "database", "SUCCESS", '{"table":"cards","record_count":0}'),
+        "Operation: SCRAPING_COMPLETE": ("INFO", "scraper", "SUCCESS", '{"sport":"Hockey","items_found":7}')}
+
+
+def test_json_searches_by_key_and_type(spark):
+    texts = ['{"é":1}', '{"n":9007199254740993}', '{"a":1,"a":2}', '{"q\\"k":{"x":true}}', "{bad"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, context string")
+    ids = lambda out: sorted(r.id for r in out.collect())
+    assert ids(A.json_contains(df, {"é": 1})) == [0]
+    assert ids(A.json_contains(df, {"n": 9007199254740993})) == [1] and ids(A.json_contains(df, {"n": 9007199254740992})) == []
+    assert ids(A.json_has(df, "a")) == [2] and ids(A.json_contains(df, {"a": 2})) == [2]
+    assert ids(A.json_contains(df, {'q"k': {"x": True}})) == [3]
+    assert ids(A.json_path_filter(df, "é", "1")) == [0]
+
+
+def test_a_second_audit_ingest_changes_nothing(spark, small_root, scratch):
+    from slabstat.plans import telemetry
+    first = telemetry.audit_ingest_job(spark, small_root, scratch).count()
+    assert telemetry.audit_ingest_job(spark, small_root, scratch).count() == first
+    assert spark.read.parquet(f"{scratch}/audit_logs").count() == spark.read.text(f"{scratch}/audit_jsonl").count() == first
