@@ -6,9 +6,11 @@ rare, and the L1 term leaves the weights of uninformative ones at zero.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -37,3 +39,17 @@ def train(rows: Iterable[tuple[np.ndarray, np.ndarray | float, float]], dims: in
             z[at] += slope - step * w
             n[at] += slope ** 2
     return weights(z, n)
+
+
+def train_in_task(sample: DataFrame, dims: int) -> np.ndarray:
+    """`train` over a bounded `sample` (label, features, shares) inside one
+    task: its rows never reach the driver, only the weights do. The order in
+    which rows arrive changes nothing."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(
+            batch.column(c).to_numpy(zero_copy_only=False) for c in ("features", "shares", "label")))]
+        rows.sort(key=lambda r: (len(r[0]), r[2], r[0].tobytes()))
+        yield pa.record_batch([pa.array([train(rows, dims)])], ["weights"])
+
+    weights = sample.repartition(1).mapInArrow(scan, "weights array<double>").toArrow().column("weights")
+    return weights[0].values.to_numpy() if len(weights) else np.zeros(dims + 1)

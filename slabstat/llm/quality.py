@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slabstat.llm.linear import sigmoid, train
+from slabstat.llm.linear import sigmoid, train_in_task
 from slabstat.llm.store import read_table
 from slabstat.llm.words import LETTERS_AND_MARKS, mix, slices, words_of
 
@@ -74,11 +74,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> n
                 yield pa.record_batch([part.column("label"), pa.ListArray.from_arrays(cuts, keys),
                                        pa.ListArray.from_arrays(cuts, values)], ["label", "features", "shares"])
 
-    sample = labelled_sample(docs, labels, sample_rows).mapInArrow(
-        scan, "label double, features array<int>, shares array<float>").toArrow()
-    rows = sorted(zip(*(sample.column(c).to_numpy(zero_copy_only=False) for c in ("features", "shares", "label"))),
-                  key=lambda r: (len(r[0]), r[2], r[0].tobytes()))
-    return train(rows, 1 << BITS)
+    return train_in_task(labelled_sample(docs, labels, sample_rows).mapInArrow(
+        scan, "label double, features array<int>, shares array<float>"), 1 << BITS)
 
 
 def score(docs: DataFrame, weights: np.ndarray, name: str = "score") -> DataFrame:
