@@ -63,7 +63,32 @@ def checkpoint_offsets(events: DataFrame) -> DataFrame:
     mark = F.when(F.col("kind") != "checkpoint", F.struct(F.col("kind").alias("k"), F.col("ts").alias("t")))
     out = with_last_before(ev, ["run_id", "name"], ["ts", "seq"], mark, "_mark")
     return (out.filter((F.col("kind") == "checkpoint") & (F.col("_mark.k") == "start"))
-            .select("run_id", "name", "ts", duration_ms("_mark.t", "ts").alias("since_start_ms")))
+            .select("seq", "run_id", "name", "ts", duration_ms("_mark.t", "ts").alias("since_start_ms")))
+
+
+def audit_trail(events: DataFrame) -> DataFrame:
+    """Timed steps as audit rows: one per started call, completed or failed,
+    and one per checkpoint within a call. A call that another start replaces,
+    or that never ends, failed. Milliseconds are whole, truncated."""
+    ended = operation_spans(events).select(F.col("start_seq").alias("seq"), "end_ts",
+                                           F.floor("duration_ms").alias("ms"))
+    calls = events.filter(F.col("kind") == "start").join(ended, "seq", "left")
+    done = F.col("end_ts").isNotNull()
+    none = F.lit(None)
+    calls = calls.select(
+        "seq", "run_id", F.col("name").alias("operation"),
+        F.when(done, "INFO").otherwise("ERROR").alias("level"),
+        F.when(done, "SUCCESS").otherwise("FAILURE").alias("status"),
+        F.when(done, F.format_string("Performance: %s completed in %dms", "name", "ms"))
+        .otherwise(F.format_string("Operation %s failed", "name")).alias("message"),
+        F.col("ms").alias("execution_time_ms"), none.cast("bigint").alias("elapsed_ms"),
+        F.coalesce("end_ts", "ts").alias("created_at"))
+    checkpoints = checkpoint_offsets(events).select(
+        "seq", "run_id", F.col("name").alias("operation"), F.lit("INFO").alias("level"),
+        none.cast("string").alias("status"), F.concat(F.lit("Checkpoint: "), "name").alias("message"),
+        none.cast("bigint").alias("execution_time_ms"), F.floor("since_start_ms").alias("elapsed_ms"),
+        F.col("ts").alias("created_at"))
+    return calls.unionByName(checkpoints)
 
 
 def profile_summary(spans: DataFrame) -> DataFrame:
@@ -212,6 +237,28 @@ SELECT run_id, name, prev_ts AS start_ts, ts AS end_ts,
        (epoch_us(ts) - epoch_us(prev_ts)) / 1000.0 AS duration_ms
 FROM m WHERE kind = 'end' AND prev_kind = 'start'
 """
+AUDIT_TRAIL_SQL = """
+WITH marks AS (
+  SELECT *, lead(kind) OVER w AS next_kind, lead(ts) OVER w AS next_ts
+  FROM span_events WHERE kind IN ('start', 'end') WINDOW w AS (PARTITION BY run_id, name ORDER BY ts, seq)),
+calls AS (
+  SELECT *, next_kind IS NOT DISTINCT FROM 'end' AS done, (epoch_us(next_ts) - epoch_us(ts)) // 1000 AS ms
+  FROM marks WHERE kind = 'start'),
+opened AS (
+  SELECT *, last_value(CASE WHEN kind = 'start' THEN ts WHEN kind = 'end' THEN TIMESTAMP '0001-01-01' END IGNORE NULLS)
+              OVER (PARTITION BY run_id, name ORDER BY ts, seq) AS since
+  FROM span_events)
+SELECT seq, run_id, name AS operation, CASE WHEN done THEN 'INFO' ELSE 'ERROR' END AS level,
+       CASE WHEN done THEN 'SUCCESS' ELSE 'FAILURE' END AS status,
+       CASE WHEN done THEN 'Performance: ' || name || ' completed in ' || ms || 'ms'
+            ELSE 'Operation ' || name || ' failed' END AS message,
+       CASE WHEN done THEN ms END AS execution_time_ms, NULL::BIGINT AS elapsed_ms,
+       CASE WHEN done THEN next_ts ELSE ts END AS created_at
+FROM calls
+UNION ALL
+SELECT seq, run_id, name, 'INFO', NULL, 'Checkpoint: ' || name, NULL, (epoch_us(ts) - epoch_us(since)) // 1000, ts
+FROM opened WHERE kind = 'checkpoint' AND since > TIMESTAMP '0001-01-01'
+"""
 PROFILE_SUMMARY_SQL = """
 WITH s AS (""" + OPERATION_SPANS_SQL + """),
 p AS (

@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slabstat.operators import certificates as C
 from slabstat.operators import dimensions as D
 from slabstat.operators import feed as FD
 from slabstat.operators import reports as R
@@ -39,6 +40,19 @@ def grade_row_merge_job(spark: SparkSession, root: str, store: str | None = None
     return write_table(rows, f"{store}/card_grade_rows")
 
 
+def certificate_history_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write the dated versions of every certificate, and apart from them the
+    feed rows that name none."""
+    store = store or new_store(spark, "certificates")
+    history, bad = C.certificate_history(_feed(spark, root))
+    bad.write.mode("overwrite").parquet(f"{store}/_quarantine")
+    return write_table(history, f"{store}/certificate_history.parquet")
+
+
+def card_match_job(spark: SparkSession, root: str) -> DataFrame:
+    return C.card_match(_feed(spark, root), read_table(spark, root, "categories"), read_table(spark, root, "cards"))
+
+
 def core_load_job(spark: SparkSession, root: str, store: str | None = None,
                   as_of: datetime = UPSERT_AS_OF) -> DataFrame:
     """Derive the card dimension from the feed, upsert it into the four core

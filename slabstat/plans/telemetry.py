@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from slabstat.operators import audit as A
 from slabstat.operators import telemetry as TM
+from slabstat.operators.dimensions import stable_id
+from slabstat.plans.feed import write_table
 from slabstat.session import new_store
-from slabstat.sources.tables import read_table
+from slabstat.sources.tables import SPECS, read_table
 
 AUDIT_AS_OF = datetime(2024, 12, 30, tzinfo=timezone.utc)
 METRICS_AS_OF = datetime(2024, 12, 29, 6, tzinfo=timezone.utc)
@@ -117,6 +119,21 @@ def operation_spans_job(spark: SparkSession, root: str) -> DataFrame:
     return TM.operation_spans(_spans(spark, root)).drop("start_seq")
 
 
+def audit_trail_job(spark: SparkSession, root: str, store: str | None = None, batch: str = "steps") -> DataFrame:
+    """Turn the timed steps into audit rows and add them to the store's audit
+    log as one batch. A repeated run replaces its own batch, so no row comes
+    twice. Checkpoints keep their name and time in the JSON context."""
+    store = store or new_store(spark, "audit")
+    trail = write_table(TM.audit_trail(_spans(spark, root)), f"{store}/audit_trail/batch={batch}")
+    known = {"id": stable_id(F.lit("span"), "seq"),
+             "context": F.when(F.col("elapsed_ms").isNotNull(),
+                               F.to_json(F.struct(F.col("operation").alias("checkpoint"), "elapsed_ms")))}
+    log = [known.get(f.name, F.col(f.name) if f.name in trail.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+           for f in SPECS["audit_logs"].schema]
+    trail.select(*log).write.mode("overwrite").parquet(f"{store}/audit_logs/batch={batch}")
+    return trail
+
+
 def profile_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return TM.profile_summary(TM.operation_spans(_spans(spark, root)))
 
