@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slabstat.functions.columns import (canonical_year, digits_to_int, duration_seconds,
@@ -199,7 +199,8 @@ def latest_pages(captures: DataFrame, as_of: datetime | None = None) -> DataFram
 def page_lookup(requests: DataFrame, captures: DataFrame) -> DataFrame:
     """The stored HTML of each requested URL, one row per request; html and
     fetched_at are NULL on a miss. Requests carry ``pos`` and ``url``."""
-    pages = latest_pages(captures)
+    wanted = requests.select(spaced_url("url").alias("wanted_url")).distinct()
+    pages = latest_pages(captures.join(wanted, spaced_url("url") == F.col("wanted_url"), "left_semi"))
     return (requests.withColumn("page_url", spaced_url("url"))
             .join(pages, "page_url", "left")
             .select("pos", "url", "html", "fetched_at"))
@@ -298,10 +299,18 @@ def capture_stats(captures: DataFrame, as_of: datetime) -> DataFrame:
 def content_changes(captures: DataFrame) -> DataFrame:
     """Compare consecutive stored copies of each (url, rendered) by md5
     checksum: new, changed or unchanged. Exact repeats collapse first. A page
-    fetched very often is split across tasks rather than sorted in one."""
-    rows = (captures.filter(F.col("html").isNotNull()).distinct()
-            .select("url", "rendered", "fetched_at", "html", F.md5("html").alias("checksum")))
-    prev = with_previous(rows, ["url", "rendered"], ["fetched_at", "html"], ["checksum"])
+    fetched very often is split across tasks rather than sorted in one. Only
+    the HTML of different copies fetched at the same time moves, to order them."""
+    stored = captures.filter(F.col("html").isNotNull()).withColumn("checksum", F.md5("html"))
+    copies = stored.drop("html").distinct()
+    moment = ["url", "rendered", "fetched_at"]
+    tied = copies.groupBy(*moment).agg(F.min("checksum").alias("_least"), F.max("checksum").alias("_most")) \
+        .filter("_least != _most").select(*moment)
+    places = stored.join(tied, moment, "left_semi").select(*moment, "checksum", "html").distinct().select(
+        *moment, "checksum", F.row_number().over(Window.partitionBy(*moment).orderBy("html")).alias("place"))
+    rows = copies.join(places, [*moment, "checksum"], "left").select(
+        *moment, "checksum", F.coalesce("place", F.lit(0)).alias("place"))
+    prev = with_previous(rows, ["url", "rendered"], ["fetched_at", "place"], ["checksum"])
     change = (F.when(~F.col("has_prev"), F.lit("new"))
               .when(F.col("prev_checksum") != F.col("checksum"), F.lit("changed"))
               .otherwise(F.lit("unchanged")))

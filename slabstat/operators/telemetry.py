@@ -210,12 +210,13 @@ def run_metric_summary(stats: DataFrame, samples: DataFrame) -> DataFrame:
     """Per run, one entry per metric over the samples taken between the run's
     start and end (start + 1 day when the run never ended): samples, current
     value (greatest seq), mean, max and min. Samples meet runs through an
-    equi-join on the calendar days a run spans, then the exact time filter."""
+    equi-join on the hours a run spans, then the exact time filter."""
     end = F.coalesce("ended_at", F.col("started_at") + F.expr("INTERVAL 1 DAY"))
     runs = stats.select("run_id", "started_at", end.alias("_end")).withColumn(
-        "_day", F.explode(F.sequence(F.to_date("started_at"), F.to_date("_end"))))
-    s = samples.select("seq", "name", "ts", "value", F.to_date("ts").alias("_day"))
-    j = (s.join(runs, "_day")
+        "_hour", F.explode(F.sequence(F.date_trunc("hour", "started_at"), F.date_trunc("hour", F.greatest("started_at", "_end")),
+                                      F.expr("INTERVAL 1 HOUR"))))
+    s = samples.select("seq", "name", "ts", "value", F.date_trunc("hour", "ts").alias("_hour"))
+    j = (s.join(runs, "_hour")
          .filter((F.col("ts") >= F.col("started_at")) & (F.col("ts") <= F.col("_end"))))
     per = (j.groupBy("run_id", "name")
            .agg(F.count(F.lit(1)).alias("samples"), F.max_by("value", "seq").alias("current"),

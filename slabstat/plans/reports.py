@@ -175,8 +175,8 @@ def upsert_population_reports(spark: SparkSession, path: str, batch: DataFrame,
     from slabstat.session import shared_dir
     shared_dir(spark)
     key = ["card_uid", "grade_label", "snapshot_date"]
-    months = batch.select("snapshot_month").distinct()
-    target = monthly.read_months(spark, path).join(F.broadcast(months), "snapshot_month", "left_semi")
+    months = [r[0] for r in batch.select("snapshot_month").distinct().collect()]  # one short label a month
+    target = monthly.read_months(spark, path).filter(F.col("snapshot_month").isin(months))
     staged = batch.withColumn("created_at", F.lit(as_of).cast("timestamp"))
     merged = merge(target.select(*monthly.REPORT_COLUMNS), staged, key,
                    {"created_at": KEEP, "updated_at": TOUCH}, as_of=as_of,

@@ -19,14 +19,13 @@ REPORT_COLUMNS = ["card_uid", "grade_label", "snapshot_date", "population_count"
                   "total_graded", "created_at", "updated_at", "snapshot_month"]
 
 
-def write_months(df: DataFrame, path: str, files_per_month: int = 8) -> None:
+def write_months(df: DataFrame, path: str) -> None:
     """Write rows partitioned by snapshot_month, replacing only the months
-    that ``df`` holds; other months on disk are untouched. Each month is
-    spread over ``files_per_month`` hash buckets of the card, so one large
-    month is written by that many tasks rather than one."""
-    bucket = F.pmod(F.xxhash64("card_uid"), F.lit(files_per_month))
+    that ``df`` holds; other months on disk are untouched. Adaptive
+    execution gathers small months and splits large ones over as many tasks
+    as their size asks for."""
     (df.select(*REPORT_COLUMNS)
-     .repartition("snapshot_month", bucket)
+     .hint("rebalance", F.col("snapshot_month"))
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_month")

@@ -168,3 +168,10 @@ def test_a_second_audit_ingest_changes_nothing(spark, small_root, scratch):
     first = telemetry.audit_ingest_job(spark, small_root, scratch).count()
     assert telemetry.audit_ingest_job(spark, small_root, scratch).count() == first
     assert spark.read.parquet(f"{scratch}/audit_logs").count() == spark.read.text(f"{scratch}/audit_jsonl").count() == first
+
+
+def test_json_path_reads_numbers_as_written(spark):
+    rows = [(0, '{"a": {"v": 1.0}}'), (1, '{"a": {"v": 1}}'), (2, '{"a": {"v": "1.0"}}'), (3, '{"a": {"v": {"v": 1.0}}}'),
+            (4, '{"a": {"v": 2, "v": 1.0}}'), (5, None), (6, "{")]
+    df = spark.createDataFrame(rows, "id long, context string")
+    assert [r.id for r in A.json_path_filter(df, "a.v", "1.0").orderBy("id").collect()] == [0, 2, 4]
