@@ -2,7 +2,8 @@
 
 Words are reduced to a template: numbers, names (capitalised words) and units
 become typed placeholders, everything else its lower-case form. Windows of five
-template words are matched by hash. Matches of one item on one diagonal (the
+template words are matched by hash, and so are windows of the plain words, as a
+copy in other letter case has other names. Matches of one item on one diagonal (the
 same shift between item and document) must then fill the slots consistently:
 each value of the item stands for one value of the document and the reverse.
 """
@@ -23,12 +24,17 @@ UNITS = ("mm cm m km ft yd mi mg g kg lb oz ml l gal s sec min h hr hours minute
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 
+def _plain(word: Column) -> Column:
+    """The word without its letter case. "Straße" is "STRASSE" in capitals, so
+    both are "strasse"."""
+    return F.replace(F.lower(word), F.lit("ß"), F.lit("ss"))
+
+
 def _template(word: Column) -> Column:
     """The template form of a word. Words all in capitals count as ordinary."""
-    plain = F.lower(word)
-    known = lambda w: F.when(w.isin(*UNITS), UNIT).otherwise(w)
-    return F.when((word >= "0") & (word < ":"), NUMBER).when(word == plain, known(word)) \
-        .when(word == F.upper(word), known(plain)).otherwise(NAME)
+    plain = _plain(word)
+    return F.when((word >= "0") & (word < ":"), NUMBER).when((word != F.lower(word)) & (word != F.upper(word)), NAME) \
+        .when(plain.isin(*UNITS), UNIT).otherwise(plain)
 
 
 def _is_slot(form: Column) -> Column:
@@ -36,38 +42,51 @@ def _is_slot(form: Column) -> Column:
 
 
 def _windows(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, words, forms, at, hash): every window of five words of `text`.
+    """(keys, words, forms, at, form, plain): every window of five words of
+    `text`, with the hash of its template and of its plain words.
 
     The arrays belong to the whole text. Reading them after the windows are
     filtered costs nothing for the windows that go.
     """
     words = texts.select(*keys, F.split("text", r"[^\p{L}\p{M}\p{N}]+").alias("words"))
-    forms = words.select(*keys, "words", F.transform("words", lambda w: F.xxhash64(_template(w))).alias("forms"))
+    forms = words.select(*keys, "words", F.transform("words", lambda w: F.xxhash64(_template(w))).alias("forms"),
+                         F.transform("words", lambda w: F.xxhash64(_plain(w))).alias("plains"))
     spots = F.when(F.size("forms") >= WINDOW, F.sequence(F.lit(0), F.size("forms") - WINDOW))
-    return forms.select(*keys, "words", "forms", F.explode(spots).alias("at")) \
-        .withColumn("hash", F.xxhash64(*[F.get("forms", F.col("at") + k) for k in range(WINDOW)]))
+    window = lambda words: F.xxhash64(*[F.get(words, F.col("at") + k) for k in range(WINDOW)])
+    return forms.select(*keys, "words", "forms", "plains", F.explode(spots).alias("at")) \
+        .select(*keys, "words", "forms", "at", window("forms").alias("form"), window("plains").alias("plain"))
+
+
+def _hashes() -> Column:
+    """A row for each hash that a window can be matched by."""
+    both = F.array("form", "plain")
+    return F.explode(F.when(F.col("form") == F.col("plain"), F.array("plain")).otherwise(both)).alias("hash")
 
 
 def _outer_words() -> list[Column]:
     """The first and last word of a window, letter case aside. Neighbouring
     windows cover every word between them that way."""
-    return [F.lower(F.get("words", "at")).alias("first"), F.lower(F.get("words", F.col("at") + (WINDOW - 1))).alias("last")]
+    return [_plain(F.get("words", "at")).alias("first"), _plain(F.get("words", F.col("at") + (WINDOW - 1))).alias("last")]
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
     """The windows to look for and how many each item has. Windows made of
-    placeholders alone say nothing and are left out."""
+    placeholders alone say nothing and are left out, unless the item has no
+    others: then their plain words are looked for."""
     items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).distinct() \
         .withColumn("item", F.xxhash64("item_id", "text"))
     form = lambda k: F.get("forms", F.col("at") + k)
     some_word = ~F.lit(True)
     for k in range(WINDOW):
         some_word = some_word | ~_is_slot(form(k))
-    rows = _windows(items, ["item_id", "item"]).filter(some_word).select("*", *_outer_words()).select(
-        "item_id", "item", F.col("at").alias("item_at"), "hash",
-        F.when(_is_slot(form(0)), F.col("first")).alias("item_first"),
-        F.when(_is_slot(form(WINDOW - 1)), F.col("last")).alias("item_last"))
-    return rows.join(rows.groupBy("item").agg(F.count("*").alias("windows")), "item")
+    rows = _windows(items, ["item_id", "item"]).withColumn("telling", some_word)
+    sizes = rows.groupBy("item").agg(F.count_if("telling").alias("n_telling"), F.count("*").alias("n"))
+    return rows.select("*", _hashes(), *_outer_words()).join(sizes, "item") \
+        .filter("telling or (n_telling = 0 and hash = plain)").select(
+            "item_id", "item", F.col("at").alias("item_at"), "hash",
+            F.when(_is_slot(form(0)), F.col("first")).alias("item_first"),
+            F.when(_is_slot(form(WINDOW - 1)), F.col("last")).alias("item_last"),
+            F.when(F.col("n_telling") > 0, F.col("n_telling")).otherwise(F.col("n")).alias("windows"))
 
 
 def _text_key() -> Column:
@@ -79,14 +98,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     and benchmark item that it holds.
 
     `docs` has doc_id and text, `benchmark` item_id and text. `share` is the
-    part of the item's windows found with consistent slots, at least
-    `similarity`. `reworded` tells that some slot holds another value than in
+    part of the item's windows found with consistent slots, in any letter case,
+    at least `similarity`. `reworded` tells that some slot holds another value than in
     the item. Texts and items under five words match nothing, nulls included.
     """
     items = written(_item_windows(benchmark), "benchmark-windows")
     wanted = bit_filter(items.select(slot_of(F.col("hash")).alias("slot")).distinct())
     texts = docs.select(F.col("doc_id").cast("long"), _text_key(), F.col("text").cast("string").alias("text"))
-    rows = _windows(texts, ["doc_id", "text_key"]).withColumn("slot", slot_of(F.col("hash")))
+    rows = _windows(texts, ["doc_id", "text_key"]).select("*", _hashes()).withColumn("slot", slot_of(F.col("hash")))
     met = passing(rows, "slot", wanted).filter("passes") \
         .select("doc_id", "text_key", "at", "hash", *_outer_words()).join(items, "hash")
     values = lambda a, b: F.collect_set(F.when(F.col(a).isNotNull(), F.struct(F.col(a).alias("old"), F.col(b).alias("new"))))

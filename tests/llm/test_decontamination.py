@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from slabstat.llm import decontamination as D
@@ -29,6 +30,15 @@ def test_finds_copies_and_other_parameters(spark, documents):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 6, 7, 8]
 
 
+def test_finds_copies_in_other_letter_case(spark, documents):
+    street = "die Straße nach Gießen ist heute wegen einer großen Baustelle gesperrt"
+    items = [*ITEMS, (7, street)]
+    docs = documents([(1, "before " + ITEM.lower() + " after"), (2, ITEM.upper()), (3, "so " + ITEMS[4][1].lower()),
+                      (4, "SO " + street.upper()), (5, ITEM.title()), (6, "anna ben carl dora and others")])
+    got = {(r.doc_id, r.item_id, r.share, r.reworded) for r in D.contaminated(docs, benchmark(spark, items)).collect()}
+    assert got == {(1, 1, 1.0, False), (2, 1, 1.0, False), (3, 5, 1.0, False), (4, 7, 1.0, False), (5, 1, 1.0, False)}
+
+
 def test_empty_tables(spark, documents):
     docs = documents([(1, ITEM)])
     assert D.contaminated(docs.limit(0), benchmark(spark)).collect() == []
@@ -36,9 +46,11 @@ def test_empty_tables(spark, documents):
     assert D.drop_contaminated(docs, benchmark(spark).limit(0)).count() == 1
 
 
-def test_every_stored_copy_is_found(spark, root):
+@pytest.mark.parametrize("size", ["root", "large_root"])
+def test_every_stored_copy_is_found(spark, request, size):
     """Against a plain search for each item's words in a row."""
     import duckdb
+    root = request.getfixturevalue(size)
     con = duckdb.connect()
     docs = con.execute(f"SELECT doc_id, text FROM '{root}/documents.parquet'").fetchall()
     items = con.execute(f"SELECT item_id, text FROM '{root}/benchmark.parquet'").fetchall()
