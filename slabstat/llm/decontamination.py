@@ -48,7 +48,8 @@ def _windows(texts: DataFrame, keys: list[str]) -> DataFrame:
     The arrays belong to the whole text. Reading them after the windows are
     filtered costs nothing for the windows that go.
     """
-    words = texts.select(*keys, F.split("text", r"[^\p{L}\p{M}\p{N}]+").alias("words"))
+    # A text that starts or ends with a mark splits into an empty word there.
+    words = texts.select(*keys, F.array_remove(F.split("text", r"[^\p{L}\p{M}\p{N}]+"), "").alias("words"))
     forms = words.select(*keys, "words", F.transform("words", lambda w: F.xxhash64(_template(w))).alias("forms"),
                          F.transform("words", lambda w: F.xxhash64(_plain(w))).alias("plains"))
     spots = F.when(F.size("forms") >= WINDOW, F.sequence(F.lit(0), F.size("forms") - WINDOW))

@@ -39,6 +39,13 @@ def test_finds_copies_in_other_letter_case(spark, documents):
     assert got == {(1, 1, 1.0, False), (2, 1, 1.0, False), (3, 5, 1.0, False), (4, 7, 1.0, False), (5, 1, 1.0, False)}
 
 
+def test_finds_short_items_with_marks_around_them(spark, documents):
+    items = [(1, "What is the capital of France?"), (2, '"Who wrote the play about Hamlet and his father?"')]
+    docs = documents([(i, f"Some words before. {text} Some words after.") for i, text in items])
+    got = {(r.doc_id, r.item_id, r.share) for r in D.contaminated(docs, benchmark(spark, items)).collect()}
+    assert got == {(1, 1, 1.0), (2, 2, 1.0)}
+
+
 def test_empty_tables(spark, documents):
     docs = documents([(1, ITEM)])
     assert D.contaminated(docs.limit(0), benchmark(spark)).collect() == []
