@@ -3,9 +3,10 @@
 Words are reduced to a template: numbers, names (capitalised words) and units
 become typed placeholders, everything else its lower-case form. Windows of five
 template words are matched by hash, and so are windows of the plain words, as a
-copy in other letter case has other names. Matches of one item on one diagonal (the
-same shift between item and document) must then fill the slots consistently:
-each value of the item stands for one value of the document and the reverse.
+copy in other letter case has other names. Windows with the item's own words
+count as they are. The others of one item on one diagonal (the same shift
+between item and document) must fill the slots consistently: each value of the
+item stands for one value of the document and the reverse.
 """
 
 from __future__ import annotations
@@ -84,7 +85,7 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     sizes = rows.groupBy("item").agg(F.count_if("telling").alias("n_telling"), F.count("*").alias("n"))
     return rows.select("*", _hashes(), *_outer_words()).join(sizes, "item") \
         .filter("telling or (n_telling = 0 and hash = plain)").select(
-            "item_id", "item", F.col("at").alias("item_at"), "hash",
+            "item_id", "item", F.col("at").alias("item_at"), "hash", F.col("plain").alias("item_plain"),
             F.when(_is_slot(form(0)), F.col("first")).alias("item_first"),
             F.when(_is_slot(form(WINDOW - 1)), F.col("last")).alias("item_last"),
             F.when(F.col("n_telling") > 0, F.col("n_telling")).otherwise(F.col("n")).alias("windows"))
@@ -99,26 +100,29 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
     and benchmark item that it holds.
 
     `docs` has doc_id and text, `benchmark` item_id and text. `share` is the
-    part of the item's windows found with consistent slots, in any letter case,
-    at least `similarity`. `reworded` tells that some slot holds another value than in
-    the item. Texts and items under five words match nothing, nulls included.
+    part of the item's windows found, at least `similarity`: with their own
+    words in any letter case, or with consistent slots. `reworded` tells that
+    some of them hold another value than the item. Texts and items under five words match nothing, nulls included.
     """
     items = written(_item_windows(benchmark), "benchmark-windows")
     wanted = bit_filter(items.select(slot_of(F.col("hash")).alias("slot")).distinct())
     texts = docs.select(F.col("doc_id").cast("long"), _text_key(), F.col("text").cast("string").alias("text"))
     rows = _windows(texts, ["doc_id", "text_key"]).select("*", _hashes()).withColumn("slot", slot_of(F.col("hash")))
     met = passing(rows, "slot", wanted).filter("passes") \
-        .select("doc_id", "text_key", "at", "hash", *_outer_words()).join(items, "hash")
-    values = lambda a, b: F.collect_set(F.when(F.col(a).isNotNull(), F.struct(F.col(a).alias("old"), F.col(b).alias("new"))))
+        .select("doc_id", "text_key", "at", "hash", "plain", *_outer_words()).join(items, "hash") \
+        .withColumn("changed", F.col("plain") != F.col("item_plain"))
+    values = lambda a, b: F.collect_set(F.when(F.col("changed") & F.col(a).isNotNull(),
+                                               F.struct(F.col(a).alias("old"), F.col(b).alias("new"))))
     key = ["doc_id", "text_key", "item_id", "item", "windows"]
     lines = met.groupBy(*key, (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("found"),
+        F.collect_set(F.when(~F.col("changed"), F.col("item_at"))).alias("same"),
+        F.collect_set(F.when(F.col("changed"), F.col("item_at"))).alias("refilled"),
         F.array_union(values("item_first", "first"), values("item_last", "last")).alias("filled"))
     one_to_one = (F.size(F.array_distinct("filled.old")) == F.size("filled")) \
         & (F.size(F.array_distinct("filled.new")) == F.size("filled"))
     share = F.count_distinct("at") / F.col("windows")
-    return lines.filter(one_to_one).select(
-        *key, F.exists("filled", lambda x: x.old != x.new).alias("reworded"), F.explode("found").alias("at")) \
+    return lines.withColumn("refilled", F.when(one_to_one, F.col("refilled")).otherwise(F.array().cast("array<int>"))) \
+        .select(*key, (F.size("refilled") > 0).alias("reworded"), F.explode(F.array_union("same", "refilled")).alias("at")) \
         .groupBy(*key).agg(share.alias("share"), F.bool_or("reworded").alias("reworded")) \
         .filter(F.col("share") >= similarity).select("doc_id", "text_key", "item_id", "share", "reworded")
 

@@ -46,6 +46,14 @@ def test_finds_short_items_with_marks_around_them(spark, documents):
     assert got == {(1, 1, 1.0), (2, 2, 1.0)}
 
 
+def test_one_changed_occurrence_leaves_the_rest(spark, documents):
+    """Paris stands twice in the item. Where Anna replaces it, she would stand
+    for two names, so only the windows without it count."""
+    docs = documents([(1, ITEM.replace("waits at Paris", "waits at Lille")), (2, ITEM.replace("waits at Paris", "waits at Anna"))])
+    got = {(r.doc_id, r.share, r.reworded) for r in D.contaminated(docs, benchmark(spark)).collect()}
+    assert got == {(1, 1.0, True), (2, 22 / 27, False)}
+
+
 def test_empty_tables(spark, documents):
     docs = documents([(1, ITEM)])
     assert D.contaminated(docs.limit(0), benchmark(spark)).collect() == []
