@@ -1,13 +1,15 @@
 """License notices in texts, through a positional index of rare words.
 
 Every template word's document frequency is counted over all texts. A template
-is looked up by its rarest words only: where two of them stand at the distance
-they have in the template, the place is compared word by word, and the
-template's key phrase must be there in full.
+is looked up by its rarest words only, so many that two of them stand in every
+notice that still matches. Where two stand at the distance they have in the
+template, the place is compared word by word, and the template's key phrase
+must be there in full.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -47,7 +49,6 @@ NOTICES = (
     Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
              "mozilla public license"),
 )
-RARE_WORDS = 4  # looked up for each template
 SHARE = 0.8  # of a template's words must stand in place
 MATCHES = "array<struct<label:string,word:long,words:int,share:double>>"
 
@@ -60,13 +61,15 @@ class _Compiled(NamedTuple):
 
 
 def _compile(templates: tuple[Template, ...], frequency: dict[int, int]) -> list[_Compiled]:
-    """`frequency`: in how many texts a word occurs, by hash."""
+    """`frequency`: in how many texts a word occurs, by hash. Words that occur
+    in none find nothing and come last."""
     out = []
     for t in templates:
         words, key = t.text.split(), t.key.split()
         at = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
         hashes = np.array([word_hash(w) for w in words], np.uint64)
-        rare = sorted(range(len(words)), key=lambda i: (frequency.get(int(hashes[i]), 0), i))[:RARE_WORDS]
+        changes = sum(same / len(words) >= SHARE for same in range(len(words)))  # that a match may have
+        rare = sorted(range(len(words)), key=lambda i: (frequency.get(int(hashes[i])) or math.inf, i))[:changes + 2]
         out.append(_Compiled(t.label, hashes, slice(at, at + len(key)), rare))
     return out
 

@@ -44,3 +44,14 @@ def test_notices(spark, documents, notice):
     rows = L.license_matches(documents([(1, f"Intro. {notice.text.upper()}!"), (2, broken)])).collect()
     found = {r.doc_id: {m.label for m in r.matches} for r in rows}
     assert notice.label in found[1] and notice.label not in found[2]
+
+
+def test_notice_without_its_rarest_words(spark, documents):
+    """Four of 21 words differ, which occur in no text or in the fewest."""
+    notice = next(t.text for t in L.NOTICES if t.label == "bsd")
+    changed = notice
+    for word in ("redistribution", "permitted", "provided", "conditions"):
+        changed = changed.replace(word, "other")
+    for rows in ([(1, changed)], [(1, changed), (2, notice)]):
+        found = {r.doc_id: [(m.label, m.share) for m in r.matches] for r in L.license_matches(documents(rows)).collect()}
+        assert found[1] == [("bsd", 17 / 21)]
