@@ -6,14 +6,13 @@ common member among their first few. Candidates must pass under three orders:
 
 1. by hash. A set of which too few first members occur in any other set has no
    partner and leaves before anything else is done; most documents do.
-2. rarest first, among the members that passed. Only sets that share one of
-   these are paired, so a passage that many documents quote pairs nobody who
-   has rarer shingles to offer.
+2. rarest first. Only sets that share one of these are paired, and only where
+   enough members are left from there on; so a passage that many documents
+   quote pairs nobody who has rarer shingles to offer.
 3. by falling hash, tested on each pair before whole sets are compared.
 
-Groups of near copies are not paired up: each list of sets that share a member
-is first compared with one of its sets, and only sets that are still apart are
-paired.
+Groups of near copies are not paired up: the sets that share a member are first
+compared with one of them, and only sets that are still apart are paired.
 """
 
 from __future__ import annotations
@@ -37,13 +36,13 @@ _NOT_SPACE = np.array([0 if c == 32 or 9 <= c <= 13 else 1 for c in range(256)],
 _INFO = "struct<set_key: long, shared: long, doc_id: long, row_key: long, n: long, least: long>"
 
 
-def _limits(n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For sets of `n` members: how many of them a partner can lack, how many
-    first members to look at, and how many of those it must at least hold."""
+def _limits(n: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For sets of `n` members: how many first members to look at, and how many
+    of those a partner must at least hold."""
     def lacking(n: np.ndarray) -> np.ndarray:
         return n - (n * percent + 99) // 100
     missing = lacking(n)
-    return missing, np.minimum(n, missing + missing // 2 + 1), lacking((n * percent + 99) // 100) // 2 + 1
+    return np.minimum(n, missing + missing // 2 + 1), lacking((n * percent + 99) // 100) // 2 + 1
 
 
 def shingle_sets(texts: pa.Array, shingle: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -119,7 +118,7 @@ def _set_sizes(docs: DataFrame, shingle: int, percent: int, buckets: int) -> Dat
             for batch in slices(whole):
                 runs, bounds, keys = shingle_sets(batch.column("text"), shingle)
                 n = np.diff(bounds)
-                _, first, least = _limits(n, percent)
+                first, least = _limits(n, percent)
                 members.append(runs[_firsts(first * (n > 0), bounds)])
                 sets.append(np.repeat(keys, first * (n > 0)))
                 info.append(pa.StructArray.from_arrays(
@@ -144,32 +143,30 @@ def _set_sizes(docs: DataFrame, shingle: int, percent: int, buckets: int) -> Dat
         .groupBy("bucket").applyInArrow(compare, "set_key long, shared long, doc_id long, row_key long, n long, least long")
 
 
-def _whole_sets(docs: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """(set_key, n, missing, first, least, members) of each row of `docs`."""
+def _whole_sets(docs: DataFrame, shingle: int) -> DataFrame:
+    """(set_key, n, members) of each row of `docs`."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole):
                 runs, bounds, keys = shingle_sets(batch.column("text"), shingle)
-                n = np.diff(bounds)
-                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(n), *map(pa.array, _limits(n, percent)),
+                yield pa.record_batch([pa.array(keys.view(np.int64)), pa.array(np.diff(bounds)),
                                        pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)),
-                                                                pa.array(runs.view(np.int64)))],
-                                      ["set_key", "n", "missing", "first", "least", "members"])
+                                                                pa.array(runs.view(np.int64)))], ["set_key", "n", "members"])
 
-    return docs.select("text").mapInArrow(
-        scan, "set_key long, n long, missing long, first long, least long, members array<long>")
+    return docs.select("text").mapInArrow(scan, "set_key long, n long, members array<long>")
 
 
-def _rare_members(sets: DataFrame) -> DataFrame:
-    """(member, node, n): the rarest of the first members that sets share, as
-    many as it takes to meet every partner."""
-    firsts = sets.select("set_key", "n", "least", F.explode(F.expr("slice(members, 1, int(first))")).alias("member"))
-    shared = firsts.groupBy("member").agg(F.count("*").alias("users")).filter("users > 1")
-    own = Window.partitionBy("set_key")
-    ranked = firsts.join(shared, "member") \
-        .withColumn("rank", F.row_number().over(own.orderBy("users", "member"))) \
-        .withColumn("size", F.count("*").over(own))
-    return ranked.filter("rank <= size - least + 1").select("member", F.col("set_key").alias("node"), "n")
+def _rare_members(sets: DataFrame, percent: int) -> DataFrame:
+    """(member, node, n, reach, common): the rarest members of each set, as many
+    as it takes to meet every partner. `reach` counts the shared members from
+    this one on, `common` says how widely the set's members are shared."""
+    members = sets.select(F.col("set_key").alias("node"), "n", F.explode("members").alias("member"))
+    shared = members.groupBy("member").agg(F.count("*").alias("users")).filter("users > 1")
+    own = Window.partitionBy("node")
+    return members.join(shared, "member") \
+        .withColumn("reach", F.row_number().over(own.orderBy(F.desc("users"), F.desc("member")))) \
+        .withColumn("common", F.sum("users").over(own) / F.col("n")) \
+        .filter(100 * F.col("reach") >= percent * F.col("n")).drop("users")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -177,7 +174,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     falling order of hashes first."""
     def side(name: str) -> DataFrame:
         return sets.select(F.col("set_key").alias(name), F.col("members").alias(f"{name}_members"),
-                           F.expr("int(missing) + 1").alias(f"{name}_tail"))
+                           F.expr(f"int(n - (n * {percent} + 99) div 100) + 1").alias(f"{name}_tail"))
     tail = lambda name: f"slice({name}_members, -{name}_tail, {name}_tail)"
     both = pairs.join(side("a"), "a").join(side("b"), "b").filter(F.expr(f"arrays_overlap({tail('a')}, {tail('b')})"))
     common = F.size(F.array_intersect("a_members", "b_members"))
@@ -185,44 +182,34 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * F.col("common") >= percent * (F.size("a_members") + F.size("b_members") - F.col("common"))).select("a", "b")
 
 
-def _links(sets: DataFrame, percent: int, small: int) -> DataFrame | None:
-    """Links (a, b) between different sets that connect all similar ones, or
-    None where there are no candidates.
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) between different sets that connect all similar ones.
 
-    While sets that share a rare member and are not yet connected would make
-    more than `small` pairs a row, each list of them is compared with one of
-    its sets, another one each time. What is left apart is paired in full,
-    leaving out the largest connected part of each list as one of the sides.
+    All sets that share a rare member are first compared with the one among
+    them whose members are shared most widely, as an unedited original's are.
+    Then sets that are still apart are paired, with the largest connected part
+    of each list as one side only.
     """
-    rare = written(_rare_members(sets), "rare-shingles")
-    rows, links, before, turn = rare.count(), None, None, 0
-    fits = (F.col("x.n") * 100 >= percent * F.col("y.n")) & (F.col("y.n") * 100 >= percent * F.col("x.n"))
-    pair = lambda joined: joined.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
-    while rows:
-        part = F.col("node").alias("part")
-        placed = rare.select("*", part) if links is None else \
-            rare.join(components(links), "node", "left").select(*rare.columns, F.coalesce("component", "node").alias("part"))
-        parts = placed.groupBy("member", "part").agg(F.count("*").alias("size"))
-        lists = parts.groupBy("member").agg(F.sum("size").alias("size"), F.max("size").alias("most"),
-                                            F.max_by("part", F.struct("size", "part")).alias("main")).filter("most < size")
-        placed = written(placed.join(lists, "member"), "apart")
-        left = placed.select("member", "size", "most").distinct().agg(F.sum(
-            F.expr("double(size - most) * size"))).first()[0] or 0.0
-        if not left:
-            return links
-        x, y = placed.alias("x"), placed.alias("y")
-        if left <= small * rows or (before is not None and left > before / 2):
-            apart = x.filter("part != main").join(y, F.expr("x.member = y.member and x.part != y.part "
-                                                            "and (y.part = y.main or x.node < y.node)") & fits)
-            found = written(_similar(pair(apart), sets, percent), "links")
-            return found if links is None else links.unionByName(found)
-        pivot = placed.groupBy("member").agg(F.min_by(F.struct("node", "n", "part"), F.xxhash64("node", F.lit(turn))).alias("y"))
-        near = x.join(pivot.select("member", "y.*").alias("y"), "member").filter((F.col("x.part") != F.col("y.part")) & fits)
-        found = written(_similar(pair(near), sets, percent), "links")
-        links, before, turn = found if links is None else links.unionByName(found), left, turn + 1
-
-
-def shingle_join(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, small: int = 4) -> DataFrame:
+    rare = written(_rare_members(sets, percent), "rare-shingles")
+    x, fits = rare.alias("x"), (100 + percent) * F.least("x.reach", "y.reach") >= percent * (F.col("x.n") + F.col("y.n"))
+
+    def found(joined: DataFrame) -> DataFrame:
+        pairs = joined.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+        return written(_similar(pairs, sets, percent), "links")
+
+    centre = rare.groupBy("member").agg(F.max_by(F.struct("node", "n", "reach"), F.struct("common", "node")).alias("y"))
+    near = found(x.join(centre.select("member", "y.*").alias("y"), "member").filter((F.col("x.node") != F.col("y.node")) & fits))
+    placed = rare.join(components(near), "node", "left").select(*rare.columns, F.coalesce("component", "node").alias("part"))
+    parts = placed.groupBy("member", "part").agg(F.count("*").alias("size")).groupBy("member") \
+        .agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count("*").alias("parts")).filter("parts > 1")
+    apart = written(placed.join(parts, "member"), "apart")
+    x, y = apart.alias("x"), apart.alias("y")
+    rest = x.filter("part != main").join(y, F.expr(
+        "x.member = y.member and x.part != y.part and (y.part = y.main or x.node < y.node)") & fits)
+    return near.unionByName(found(rest))
+
+
+def shingle_join(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id) for every row of `docs` (doc_id, text).
 
     A document's set holds its distinct runs of `shingle` words, with A-Z in
@@ -242,11 +229,9 @@ def shingle_join(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
         F.sum("shared").alias("shared"), F.max("n").alias("n"), F.max("least").alias("least"),
         F.min_by("row_key", F.when(F.col("n").isNotNull(), by_id)).alias("row_key"), F.min("doc_id").alias("first_id"))
     chosen = written(classes.filter("n > 0 and shared >= least").select("row_key"), "chosen")
-    sets = written(_whole_sets(rows.join(chosen, "row_key", "left_semi"), shingle, percent), "shingle-sets")
-    links = _links(sets, percent, small)
+    sets = written(_whole_sets(rows.join(chosen, "row_key", "left_semi"), shingle), "shingle-sets")
     found = seen.filter(F.col("n").isNotNull()).select("doc_id", "set_key", "n")
-    named = classes.select("set_key", "first_id", F.col("set_key").alias("component")) if links is None else \
-        classes.join(components(links), F.col("set_key") == F.col("node"), "left") \
+    named = classes.join(components(_links(sets, percent)), F.col("set_key") == F.col("node"), "left") \
         .select("set_key", "first_id", F.coalesce("component", "set_key").alias("component"))
     least = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
     return found.join(named.join(least, "component").select("set_key", "component_id"), "set_key").select(

@@ -47,12 +47,12 @@ def invented(rng, count):
         yield rng.choice(["", " "]) + rng.choice([" ", "\n\t"]).join(t.upper() if rng.random() < 0.1 else t for t in text)
 
 
-@pytest.mark.parametrize("small", [0, 2, 1000])
-def test_groups_match_all_pairs(spark, small):
-    """Chains and crowds of near copies, compared one by one, or in full."""
-    rows = [(100 - i, t) for i, t in enumerate(invented(random.Random(small), 260))]
+@pytest.mark.parametrize("seed", range(2))
+def test_groups_match_all_pairs(spark, seed):
+    """Chains and crowds of near copies among texts that share passages."""
+    rows = [(100 - i, t) for i, t in enumerate(invented(random.Random(seed), 300))]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
-    assert sorted((tuple(r) for r in S.shingle_join(docs, small=small).collect()), key=str) == plain_groups(rows)
+    assert sorted((tuple(r) for r in S.shingle_join(docs).collect()), key=str) == plain_groups(rows)
 
 
 def test_exactly_at_the_limit(spark):
