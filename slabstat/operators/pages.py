@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +19,7 @@ from slabstat.functions.columns import (canonical_year, digits_to_int, duration_
 from slabstat.operators.html import read_pages
 from slabstat.operators.ordered import ranked_within, with_previous
 from slabstat.session import shared_dir
+from slabstat.sources.page_store import PageStore, build_page_store
 
 REPORT_BASE = "https://grading.example/pop-report"
 LEVELS = ("categories", "years", "sets", "cards", "details")
@@ -83,7 +83,7 @@ def page_elements(captures: DataFrame, level: str, with_sport: bool = False) ->
     cols = ["url", "fetched_at", "rendered"] + (["sport"] if with_sport else [])
     pages = (captures.filter((F.col("level") == level) & F.col("html").isNotNull())
              .select(*cols, "html"))
-    read = read_pages(pages).select(*cols, F.explode("elements").alias("e"))
+    read = read_pages(pages, scanned=True).select(*cols, F.explode("elements").alias("e"))
     return drop_totals_rows(read.select(*cols, "e.*"))
 
 
@@ -135,7 +135,7 @@ def extract_cards(captures: DataFrame) -> DataFrame:
 def _detail_pages(captures: DataFrame) -> DataFrame:
     pages = (captures.filter((F.col("level") == "details") & F.col("html").isNotNull())
              .select("url", "fetched_at", "rendered", "html"))
-    return read_pages(pages)
+    return read_pages(pages, scanned=True)
 
 
 def extract_card_header(captures: DataFrame) -> DataFrame:
@@ -154,56 +154,53 @@ def extract_grade_rows(captures: DataFrame) -> DataFrame:
                        F.get("cells", 2).alias("completed"), F.get("cells", 3).alias("cert_number"))
 
 
-def choose_capture(captures: DataFrame, force: bool = False, fallback: bool = True,
-                   with_time: bool = False) -> DataFrame:
-    """Per URL, pick the plain or rendered copy to extract from.
+def stored_pages(captures: DataFrame) -> PageStore:
+    """`captures` as a page store that knows which pages need a browser."""
+    return build_page_store(captures, js_reason("html"))
+
+
+def choose_copies(index: DataFrame, force: bool = False, fallback: bool = True) -> DataFrame:
+    """Per URL, pick the plain or rendered copy to extract from, by the index
+    of a page store: (url, source, checksum, needs_render, fetched_at).
 
     plain/rendered = the latest copy of that kind (greatest fetched_at, ties
     to the greater html, NULL html last). The rendered copy is wanted when
     forced, when plain html is missing and fallback is on, or when plain html
     needs a browser. ``needs_render`` lists URLs that want a render but have
-    no rendered html. ``with_time`` adds when the chosen copy was fetched."""
-    order = F.struct("fetched_at", "html")
-    agg = captures.groupBy("url").agg(
-        F.max_by("html", F.when(~F.col("rendered"), order)).alias("plain_html"),
-        F.max_by("html", F.when(F.col("rendered"), order)).alias("rendered_html"),
-        F.max(F.when(~F.col("rendered"), F.col("fetched_at"))).alias("plain_at"),
-        F.max(F.when(F.col("rendered"), F.col("fetched_at"))).alias("rendered_at"),
-        F.max(F.when(F.col("rendered"), F.lit(True))).alias("has_rendered"))
-    plain = F.col("plain_html")
-    wanted = F.lit(force) | (plain.isNull() & F.lit(fallback)) | F.coalesce(js_reason(plain).isNotNull(),
-                                                                             F.lit(False))
-    has_html = F.col("rendered_html").isNotNull()
-    source = (F.when(wanted & has_html, F.lit("rendered"))
-              .when(~wanted & plain.isNotNull(), F.lit("plain")))
-    html = F.when(source == "rendered", F.col("rendered_html")).when(source == "plain", plain)
-    at = F.when(source == "rendered", F.col("rendered_at")).when(source == "plain", F.col("plain_at"))
-    return agg.select("url", source.alias("source"), html.alias("html"),
-                      (wanted & ~has_html).alias("needs_render"), *[at.alias("fetched_at")] * with_time)
-
-
-def latest_pages(captures: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The page of each URL: its capture with HTML and the greatest
-    fetched_at (ties: rendered copy first, then greater html), URLs matched
-    after every ``%20`` becomes a space. Keyed by ``page_url``."""
-    c = captures.filter(F.col("html").isNotNull())
-    if as_of is not None:
-        c = c.filter(F.col("fetched_at") <= F.lit(as_of))
-    order = F.struct("fetched_at", "rendered", "html")
-    return (c.withColumn("page_url", spaced_url("url"))
-            .groupBy("page_url")
-            .agg(F.max_by(F.struct("html", "fetched_at", "rendered"), order).alias("p"))
-            .select("page_url", "p.html", "p.fetched_at", "p.rendered"))
+    no rendered html."""
+    copy, order = F.struct("checksum", "render_reason", "fetched_at"), F.struct("fetched_at", "place")
+    latest = index.groupBy("url").agg(F.max_by(copy, F.when(~F.col("rendered"), order)).alias("plain"),
+                                      F.max_by(copy, F.when(F.col("rendered"), order)).alias("render"))
+    has_plain, has_render = F.col("plain.checksum").isNotNull(), F.col("render.checksum").isNotNull()
+    wanted = F.lit(force) | (~has_plain & F.lit(fallback)) | F.col("plain.render_reason").isNotNull()
+    source = F.when(wanted & has_render, F.lit("rendered")).when(~wanted & has_plain, F.lit("plain"))
+    chosen = F.when(source == "rendered", F.col("render")).when(source == "plain", F.col("plain"))
+    return latest.select("url", source.alias("source"), chosen.alias("chosen"), (wanted & ~has_render).alias("needs_render")) \
+        .select("url", "source", "chosen.checksum", "needs_render", "chosen.fetched_at")
+
+
+def choose_capture(captures: DataFrame, force: bool = False, fallback: bool = True) -> DataFrame:
+    """The copy of each URL to extract from (see `choose_copies`), with its html."""
+    store = stored_pages(captures)
+    return store.with_html(choose_copies(store.index, force, fallback)).select("url", "source", "html", "needs_render")
+
+
+def latest_copies(index: DataFrame) -> DataFrame:
+    """The page of each URL: its copy with HTML and the greatest fetched_at
+    (ties: rendered copy first, then greater html), URLs matched after every
+    ``%20`` becomes a space: (page_url, checksum, fetched_at)."""
+    return index.filter(F.col("checksum").isNotNull()).groupBy("page_url").agg(
+        F.max_by(F.struct("checksum", "fetched_at"), F.struct("fetched_at", "rendered", "place")).alias("p")) \
+        .select("page_url", "p.*")
 
 
 def page_lookup(requests: DataFrame, captures: DataFrame) -> DataFrame:
     """The stored HTML of each requested URL, one row per request; html and
     fetched_at are NULL on a miss. Requests carry ``pos`` and ``url``."""
     wanted = requests.select(spaced_url("url").alias("wanted_url")).distinct()
-    pages = latest_pages(captures.join(wanted, spaced_url("url") == F.col("wanted_url"), "left_semi"))
-    return (requests.withColumn("page_url", spaced_url("url"))
-            .join(pages, "page_url", "left")
-            .select("pos", "url", "html", "fetched_at"))
+    store = stored_pages(captures.join(wanted, spaced_url("url") == F.col("wanted_url"), "left_semi"))
+    found = requests.withColumn("page_url", spaced_url("url")).join(latest_copies(store.index), "page_url", "left")
+    return store.with_html(found).select("pos", "url", "html", "fetched_at")
 
 
 def url_frontier(categories: DataFrame, years: DataFrame, sets: DataFrame, cards: DataFrame,
@@ -321,24 +318,23 @@ def hierarchy_walk(captures: DataFrame, sports: Sequence[str] = (),
                    base: str = REPORT_BASE) -> DataFrame:
     """Walk the stored site level by level from the root page and list every
     (level, url) reached with whether a page is stored for it. Each round
-    handles a whole level: join the level's URLs to their pages, read them in
-    one pass, and build the next level's URLs from the entries found."""
+    handles a whole level: find the level's URLs in the index of stored pages,
+    read the HTML of those pages alone, and build the next level's URLs from the
+    entries found."""
+    store = stored_pages(captures)
     spark = captures.sparkSession
     shared_dir(spark)
-    # Every round joins its URLs to the same pages; keep them instead of
-    # re-aggregating all captures five times (recomputed if an executor is lost).
-    pages = latest_pages(captures).select("page_url", "html").persist(StorageLevel.MEMORY_AND_DISK)
+    pages = latest_copies(store.index).select("page_url", "checksum")
     frontier = spark.createDataFrame([(base, "categories", None, None)],
                                      "url string, level string, sport string, year string")
     reached = []
     for level in LEVELS:
         here = (frontier.withColumn("page_url", spaced_url("url"))
                 .join(pages, "page_url", "left"))
-        reached.append(here.select("level", "url", F.col("html").isNotNull().alias("stored")))
+        reached.append(here.select("level", "url", F.col("checksum").isNotNull().alias("stored")))
         if level == "details":
             break
-        found = read_pages(here.filter(F.col("html").isNotNull())
-                           .select("url", "sport", "year", "html"))
+        found = read_pages(store.with_html_of_few(here).select("url", "sport", "year", "html"))
         e = drop_totals_rows(found.select("url", "sport", "year", F.explode("elements").alias("e"))
                              .select("url", "sport", "year", "e.*"))
         if level == "categories":
@@ -365,9 +361,7 @@ def hierarchy_walk(captures: DataFrame, sports: Sequence[str] = (),
     out = reached[0]
     for r in reached[1:]:
         out = out.unionByName(r)
-    result = out.groupBy("level", "url").agg(F.max("stored").alias("stored")).checkpoint(eager=True)
-    pages.unpersist()
-    return result
+    return out.groupBy("level", "url").agg(F.max("stored").alias("stored"))
 
 
 # DuckDB statements of the results, over captures and the core tables

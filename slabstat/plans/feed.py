@@ -54,12 +54,14 @@ def card_match_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def core_load_job(spark: SparkSession, root: str, store: str | None = None,
-                  as_of: datetime = UPSERT_AS_OF) -> DataFrame:
-    """Derive the card dimension from the feed, upsert it into the four core
+                  as_of: datetime = UPSERT_AS_OF, found: DataFrame | None = None) -> DataFrame:
+    """Derive the card dimension from the feed, and from cards ``found``
+    elsewhere (sport, year, set_title, card_name), upsert it into the four core
     tables (stable ids, parent ids filled) and write them. Returns the
     distinct card keys with their card_uid."""
     store = store or new_store(spark, "core")
-    keys, bad = FD.card_keys(_feed(spark, root))
+    feed = _feed(spark, root)
+    keys, bad = FD.card_keys(feed if found is None else feed.unionByName(found, allowMissingColumns=True))
     keys = write_table(keys, f"{store}/_card_keys")
     bad.write.mode("overwrite").parquet(f"{store}/_quarantine")
     tables = D.load_core(keys, *[read_table(spark, root, n) for n in

@@ -8,9 +8,9 @@ entry come from its page's URL path; a card page takes its card name from
 the set page that links to it. Entries that break a table rule (a year that
 is not four digits, a grade row without a certificate) are quarantined.
 
-weekly_refresh: discovery from new captures, the card dimension and a new
-snapshot from the certificate feed, totals at every scope, and the monthly
-population report history for the new snapshot.
+weekly_refresh: discovery from new captures, the card dimension from what was
+discovered and the certificate feed, a new snapshot from the feed, its totals at
+every scope, and the monthly population report history for it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from slabstat.functions.columns import canonical_year, digits_to_int, parse_completed, spaced_url
 from slabstat.operators import pages as P
 from slabstat.operators import reports as R
+from slabstat.operators.feed import CARD_KEY
 from slabstat.operators.html import read_pages
 from slabstat.operators.merge import KEEP, merge
 from slabstat.plans import feed as feed_jobs
@@ -39,15 +40,15 @@ def chosen_pages(captures: DataFrame) -> DataFrame:
     """The copy of each URL to read, with its URL path parts and the time that
     copy was fetched. A page that wants a render nobody stored is read from its
     latest stored copy instead. ``depth`` is NULL outside the report base."""
-    choice = P.choose_capture(captures, with_time=True)
-    latest = (captures.filter(F.col("html").isNotNull()).groupBy("url")
-              .agg(F.max(F.struct("fetched_at", "rendered", "html")).alias("_latest")))
+    store = P.stored_pages(captures)
+    latest = (store.index.filter(F.col("checksum").isNotNull()).groupBy("url")
+              .agg(F.max(F.struct("fetched_at", "rendered", "place", "checksum")).alias("latest")))
+    missing = F.col("checksum").isNull()
+    chosen = (P.choose_copies(store.index).join(latest, "url").select(
+        "url", F.when(missing, F.col("latest.fetched_at")).otherwise(F.col("fetched_at")).alias("fetched_at"),
+        F.coalesce("checksum", "latest.checksum").alias("checksum")))
+    choice = store.with_html(chosen).drop("checksum")
     path = F.expr(f"substring(page_url, {len(BASE) + 2})")
-    choice = (choice.join(latest, "url", "left")
-              .withColumn("fetched_at", F.when(F.col("html").isNull(), F.col("_latest.fetched_at"))
-                          .otherwise(F.col("fetched_at")))
-              .withColumn("html", F.coalesce("html", "_latest.html")).drop("_latest")
-              .filter(F.col("html").isNotNull()))
     return (choice.withColumn("page_url", spaced_url("url"))
             .withColumn("parts", F.when(F.col("page_url") == BASE, F.array().cast("array<string>"))
                         .when(F.col("page_url").startswith(BASE + "/"), F.split(path, "/")))
@@ -187,13 +188,16 @@ def discovery_ingest_job(spark: SparkSession, root: str, store: str | None = Non
 def weekly_refresh_job(spark: SparkSession, root: str, store: str | None = None,
                        as_of: datetime = REFRESH_AS_OF) -> DataFrame:
     """One weekly run: discovery tables from the stored pages; the card
-    dimension and a new complete snapshot at ``as_of`` from the feed; totals
-    at every scope from the refreshed core tables; and the monthly report
+    dimension from the feed and the cards discovered; a new complete snapshot
+    at ``as_of`` from the feed; totals of that snapshot at every scope from the
+    refreshed core tables; and the monthly report
     history rewritten for the months of the new snapshot. Every table is
     written under ``store``; returns rows written per table."""
     store = store or new_store(spark, "weekly")
     discovery_ingest_job(spark, root, f"{store}/discovery")
-    feed_jobs.core_load_job(spark, root, f"{store}/core", as_of=as_of)
+    found = [spark.read.parquet(f"{store}/discovery/{t}.parquet").select(*CARD_KEY)
+             for t in ("cards_per_set", "card_grade_rows")]
+    feed_jobs.core_load_job(spark, root, f"{store}/core", as_of=as_of, found=found[0].unionByName(found[1]))
     feed_jobs.snapshot_build_job(spark, root, f"{store}/snapshot", as_of=as_of)
     core = f"{store}/core"
     snap = f"{store}/snapshot"
@@ -205,13 +209,13 @@ def weekly_refresh_job(spark: SparkSession, root: str, store: str | None = None,
     grades = spark.read.parquet(f"{snap}/grades.parquet")
     pops = read_table(spark, root, "populations").unionByName(
         spark.read.parquet(f"{snap}/populations.parquet"))
-    rollup = R.totals_rollup(cats, years, sets, cards, pops, snapshots)
+    new_snap = snapshots.filter(F.col("captured_at") == F.lit(as_of))
+    rollup = R.totals_rollup(cats, years, sets, cards, pops, new_snap)
     rollup.write.mode("overwrite").parquet(f"{store}/totals_rollup.parquet")
-    cat_t, year_t, set_t = R.totals_by_ids(cats, years, sets, cards, pops, snapshots)
+    cat_t, year_t, set_t = R.totals_by_ids(cats, years, sets, cards, pops, new_snap)
     stamp = F.lit(as_of).cast("timestamp")
     for name, df in (("category_totals", cat_t), ("year_totals", year_t), ("set_totals", set_t)):
         df.withColumn("last_updated", stamp).write.mode("overwrite").parquet(f"{store}/{name}.parquet")
-    new_snap = snapshots.filter(F.col("captured_at") == F.lit(as_of))
     valid, _ = R.population_reports(pops.join(new_snap.select(F.col("id").alias("snapshot_id")),
                                               "snapshot_id", "left_semi"), grades, new_snap)
     history = f"{store}/population_reports"

@@ -234,3 +234,25 @@ def test_stray_tags_and_signs_keep_a_row_together():
     got = read_page(page)
     assert got["grade_rows"] == [["a < b", "2", "3"]]
     assert [e["name"] for e in got["elements"]] == ["one", "two"]
+
+
+@pytest.mark.parametrize("html,subset", [
+    ('<p class="subset">Gold<h1>Name</h1><table><tr><td>123</td></tr></table>', "Gold"),
+    ('<p class="subset">Gold<table><tr><td>123</td></tr></table>', "Gold"),
+    ('<p class="subset">Go<b>ld<ul><li>x</ul>', "Gold"),
+    ('<p class="subset">Go<span>ld</span> rim<hr/>x', "Goldrim"),
+    ('<table><tr><td class="subset"><p>Gold<p>Blue</td></tr></table>', "GoldBlue")])
+def test_block_elements_end_a_paragraph(html, subset):
+    assert read_page(html)["subset_name"] == subset
+
+
+def test_pages_are_parsed_where_they_are_read(spark, root, scratch):
+    captures = spark.read.parquet(f"{root}/captures.parquet")
+    captures.repartition(16).write.parquet(f"{scratch}/many")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(128 << 20))
+    try:
+        many = P.extract_grade_rows(spark.read.parquet(f"{scratch}/many"))
+        assert "Exchange" not in many._jdf.queryExecution().executedPlan().toString()
+        assert many.count() == P.extract_grade_rows(captures).count()
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")

@@ -41,6 +41,24 @@ def test_weekly_refresh_writes_every_step(spark, small_root, scratch):
     assert out[("totals", "totals_rollup")] > 0
 
 
+def test_weekly_refresh_totals_are_those_of_the_new_snapshot(spark, small_root, scratch):
+    J.weekly_refresh_job(spark, small_root, scratch)
+    table = lambda path: spark.read.parquet(os.path.join(scratch, path))
+    new = table("snapshot/snapshots.parquet").filter(F.col("captured_at") == F.lit(J.REFRESH_AS_OF)).first().id
+    counts = table("snapshot/populations.parquet").filter(F.col("snapshot_id") == new)
+    placed = table("core/cards.parquet").join(table("core/sets.parquet").select(F.col("id").alias("set_id"), "year_id"), "set_id") \
+        .join(table("core/years.parquet").select(F.col("id").alias("year_id"), F.col("category_id").alias("sport")), "year_id") \
+        .join(table("core/categories.parquet").select(F.col("id").alias("sport")), "sport").select("card_uid")
+    want = counts.join(placed, "card_uid").agg(F.sum("count")).first()[0]
+    rollup = table("totals_rollup.parquet")
+    assert want > 0
+    assert {r.scope: r.total for r in rollup.groupBy("scope").agg(F.sum("total_graded").alias("total")).collect()} \
+        == dict.fromkeys(("sport", "year", "set", "card"), want)
+    found = table("discovery/cards_per_set.parquet").filter(F.col("year").rlike("^(18|19|20)[0-9]{2}$"))
+    known = table("core/sets.parquet").select(F.col("set_name").alias("set_title"))
+    assert found.count() > 0 and found.join(known, "set_title", "left_anti").count() == 0
+
+
 def test_discovery_keeps_slashed_names_long_rows_and_copy_times(spark):
     from datetime import datetime
 

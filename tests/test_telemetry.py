@@ -175,3 +175,15 @@ def test_json_path_reads_numbers_as_written(spark):
             (4, '{"a": {"v": 2, "v": 1.0}}'), (5, None), (6, "{")]
     df = spark.createDataFrame(rows, "id long, context string")
     assert [r.id for r in A.json_path_filter(df, "a.v", "1.0").orderBy("id").collect()] == [0, 2, 4]
+
+
+def test_json_numbers_are_read_as_written(spark):
+    """Made-up contexts: numbers keep zeros and exponents, strings their digits."""
+    texts = ['{"a": {"b": 1.50}}', '{"a": {"b": 1e2}}', '{"a": {"b": -0.0}}', '{"a": {"b": "7, \\"x\\": 8"}}',
+             '{"a": {"b": 12345678901234567890123}}', '{"a": {"b": true}}', '{"a": {"b": [1]}}', '{"a": {"b": null}}',
+             '{"n": 3, "a": {"c": "1.5", "b": 10}}', '{"a": {"b": 01}}', "broken 5", None, '{"a": {"b": "' + "long 5 " * 20000 + '"}}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, context string")
+    got = dict(rows.select("id", A.json_path_text(F.col("context"), "a.b")).collect())
+    assert [got[i] for i in range(12)] == ["1.50", "1e2", "-0.0", '7, "x": 8', "12345678901234567890123", "true",
+                                           None, None, "10", None, None, None]
+    assert len(got[12]) == 140000
