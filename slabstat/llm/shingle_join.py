@@ -94,7 +94,8 @@ def _counted(sets: np.ndarray) -> pa.StructArray:
 def _set_sizes(docs: DataFrame, shingle: int, percent: int, buckets: int) -> DataFrame:
     """Rows of `_INFO`: one per document with its set, and others that say how
     many first members of a set occur in other sets as well. A member that
-    several sets of one task hold is sent on once."""
+    several sets of one task hold is sent on once. Within a bucket 32 bits tell
+    members apart; where they don't, a set is kept that could have gone."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members, sets, info, held = [], [], [], 0
 
@@ -105,11 +106,12 @@ def _set_sizes(docs: DataFrame, shingle: int, percent: int, buckets: int) -> Dat
             found, owner = found[once], np.where(shared, np.uint64(0), owner)[once]
             bucket = (found % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
+            found = (found // np.uint64(buckets)).astype(np.uint32)
             bounds = pa.array(np.searchsorted(bucket[order], np.arange(buckets + 1)).astype(np.int32))
             rows = pa.concat_arrays(info)
-            at = int(found[0] % np.uint64(buckets)) if len(found) else 0
+            at = int(bucket[0]) if len(bucket) else 0
             return pa.record_batch([
-                pa.array(np.arange(buckets)), pa.ListArray.from_arrays(bounds, pa.array(found[order].view(np.int64))),
+                pa.array(np.arange(buckets)), pa.ListArray.from_arrays(bounds, pa.array(found[order].view(np.int32))),
                 pa.ListArray.from_arrays(bounds, pa.array(owner[order].view(np.int64))),
                 pa.ListArray.from_arrays(pa.array(np.where(np.arange(buckets + 1) > at, len(rows), 0).astype(np.int32)),
                                          rows)], ["bucket", "members", "sets", "info"])
@@ -134,12 +136,12 @@ def _set_sizes(docs: DataFrame, shingle: int, percent: int, buckets: int) -> Dat
 
     def compare(table: pa.Table) -> pa.Table:
         flat = [table[c].combine_chunks().flatten() for c in ("members", "sets", "info")]
-        _, owner, shared = _in_other_sets(flat[0].to_numpy().view(np.uint64), flat[1].to_numpy().view(np.uint64))
+        _, owner, shared = _in_other_sets(flat[0].to_numpy().view(np.uint32), flat[1].to_numpy().view(np.uint64))
         rows = [flat[2], _counted(owner[shared & (owner != 0)])]
         return pa.concat_tables([pa.Table.from_arrays(r.flatten(), ["set_key", "shared", "doc_id", "row_key", "n", "least"])
                                  for r in rows])
 
-    return docs.mapInArrow(scan, f"bucket long, members array<long>, sets array<long>, info array<{_INFO}>") \
+    return docs.mapInArrow(scan, f"bucket long, members array<int>, sets array<long>, info array<{_INFO}>") \
         .groupBy("bucket").applyInArrow(compare, "set_key long, shared long, doc_id long, row_key long, n long, least long")
 
 
@@ -171,7 +173,10 @@ def _rare_members(sets: DataFrame, percent: int) -> DataFrame:
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the (a, b) whose sets share at least `percent`, tested in
-    falling order of hashes first."""
+    falling order of hashes first. Only sets that occur in a pair move."""
+    pairs = written(pairs, "pairs")
+    sets = sets.join(pairs.select(F.explode(F.array("a", "b")).alias("set_key")), "set_key", "left_semi")
+
     def side(name: str) -> DataFrame:
         return sets.select(F.col("set_key").alias(name), F.col("members").alias(f"{name}_members"),
                            F.expr(f"int(n - (n * {percent} + 99) div 100) + 1").alias(f"{name}_tail"))
