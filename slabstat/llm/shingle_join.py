@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slabstat.llm.bit_filter import bit_filter, passing, slot_of
 from slabstat.llm.components import components
 from slabstat.llm.store import read_table, written
 from slabstat.llm.words import mix, slices, words_of
@@ -223,6 +224,9 @@ def shingle_join(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
     smallest doc_id reachable. Null texts and texts without words have empty
     sets and link with nothing. Shingles and sets are told apart by 64-bit
     hashes. Null ids are never the smallest unless a group has no other.
+
+    Texts never move: those worth reading again are found by a filter of fixed
+    size. The fuller it is, the more sets without a partner are read as well.
     """
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
                        .alias("row_key"), F.col("text").cast("string"))
@@ -234,7 +238,9 @@ def shingle_join(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT
         F.sum("shared").alias("shared"), F.max("n").alias("n"), F.max("least").alias("least"),
         F.min_by("row_key", F.when(F.col("n").isNotNull(), by_id)).alias("row_key"), F.min("doc_id").alias("first_id"))
     chosen = written(classes.filter("n > 0 and shared >= least").select("row_key"), "chosen")
-    sets = written(_whole_sets(rows.join(chosen, "row_key", "left_semi"), shingle), "shingle-sets")
+    slots = bit_filter(chosen.select(slot_of(F.col("row_key")).alias("slot")).distinct())
+    tested = passing(rows.withColumn("slot", slot_of(F.col("row_key"))), "slot", slots).filter("passes")
+    sets = written(_whole_sets(tested, shingle), "shingle-sets")
     found = seen.filter(F.col("n").isNotNull()).select("doc_id", "set_key", "n")
     named = classes.join(components(_links(sets, percent)), F.col("set_key") == F.col("node"), "left") \
         .select("set_key", "first_id", F.coalesce("component", "set_key").alias("component"))
