@@ -34,20 +34,37 @@ PHRASES = (
     Template("gpl", "general public license", "general public license"),
     Template("reserved", "all rights reserved", "all rights reserved"),
 )
-#: Opening words of common license notices.
+def _exact(label: str, text: str) -> Template:
+    """A notice whose family and version are all that tell it from others."""
+    return Template(label, text, text)
+
+
+def _words(label: str) -> str:
+    return label.replace("-", " ").replace(".", " ")
+
+
+GNU = {"gpl-2.0": "gnu general", "gpl-3.0": "gnu general", "lgpl-2.1": "gnu lesser general",
+       "lgpl-3.0": "gnu lesser general", "agpl-3.0": "gnu affero general"}
+CREATIVE_COMMONS = [f"cc-{terms}-{version}" for terms in ("by", "by-nc", "by-sa", "by-nd", "by-nc-sa", "by-nc-nd")
+                    for version in ("2.0", "2.5", "3.0", "4.0")]
+#: Common license notices: names with their version, openings, and identifiers.
 NOTICES = (
-    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license"),
-    Template("gpl-2.0", "gnu general public license version 2", "general public license version 2"),
-    Template("gpl-3.0", "gnu general public license version 3", "general public license version 3"),
-    Template("cc-by-4.0", "licensed under cc by 4 0", "cc by 4"),
-    Template("cc-by-nc-4.0", "licensed under cc by nc 4 0", "cc by nc"),
-    Template("cc-by-sa-4.0", "licensed under cc by sa 4 0", "cc by sa"),
+    *(_exact(label, f"{name} public license version {_words(label).split(' ', 1)[1]}".removesuffix(" 0"))
+      for label, name in GNU.items()),
+    *(_exact(label, f"{name} public license as published by the free software foundation either version "
+                    f"{_words(label).split(' ', 1)[1]}".removesuffix(" 0")) for label, name in GNU.items()),
+    *(_exact(label, _words(label)) for label in CREATIVE_COMMONS),
+    Template("apache-2.0", "licensed under the apache license version 2 0", "apache license version 2 0"),
     Template("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
              "permission is hereby granted"),
+    Template("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee "
+                    "is hereby granted", "with or without fee"),
     Template("bsd", "redistribution and use in source and binary forms with or without modification are permitted "
                     "provided that the following conditions are met", "source and binary forms"),
     Template("mpl-2.0", "this source code form is subject to the terms of the mozilla public license v 2 0",
-             "mozilla public license"),
+             "mozilla public license v 2 0"),
+    *(_exact(label, f"spdx license identifier {_words(label)}")
+      for label in (*GNU, "apache-2.0", "mit", "isc", "bsd", "mpl-2.0")),
 )
 SHARE = 0.8  # of a template's words must stand in place
 MATCHES = "array<struct<label:string,word:long,words:int,share:double>>"

@@ -55,3 +55,23 @@ def test_notice_without_its_rarest_words(spark, documents):
     for rows in ([(1, changed)], [(1, changed), (2, notice)]):
         found = {r.doc_id: [(m.label, m.share) for m in r.matches] for r in L.license_matches(documents(rows)).collect()}
         assert found[1] == [("bsd", 17 / 21)]
+
+
+@pytest.mark.parametrize("text,labels", [
+    ("GNU General Public License, version 2", {"gpl-2.0"}),
+    ("GNU Lesser General Public License version 3", {"lgpl-3.0"}),
+    ("GNU Lesser General Public License, version 2.1", {"lgpl-2.1"}),
+    ("the GNU Affero General Public License version 3", {"agpl-3.0"}),
+    ("GNU General Public License as published by the Free Software Foundation; either version 2 of the License", {"gpl-2.0"}),
+    ("Licensed under CC-BY-SA 3.0", {"cc-by-sa-3.0"}),
+    ("Licensed under CC BY-NC-SA 4.0", {"cc-by-nc-sa-4.0"}),
+    ("Licensed under CC BY 4.0", {"cc-by-4.0"}),
+    ("SPDX-License-Identifier: MIT", {"mit"}),
+    ("SPDX-License-Identifier: LGPL-2.1-or-later", {"lgpl-2.1"}),
+    ("Licensed under the Apache License, Version 2.0", {"apache-2.0"}),
+    ("Licensed under the Apache License, Version 1.1", set()),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+     {"isc"})])
+def test_each_notice_has_its_one_label(spark, documents, text, labels):
+    row = L.license_matches(documents([(1, "Before. " + text + ". After it.")]), L.NOTICES).first()
+    assert {m.label for m in row.matches} == labels
