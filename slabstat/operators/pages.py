@@ -91,7 +91,8 @@ def _metric(i: int) -> Column:
     return F.when(F.size("cells") > i, digits_to_int(F.get(F.col("cells"), i)))
 
 
-def _metrics() -> list[Column]:
+def metrics() -> list[Column]:
+    """The published counts of a page entry, from the cells of its row."""
     three = F.size("cells") >= 3
     return [F.when(three, _metric(1)).alias("num_sets"),
             F.when(three, _metric(2)).alias("total_items"),
@@ -102,7 +103,7 @@ def extract_categories(captures: DataFrame) -> DataFrame:
     """Sports with image and counts from stored root pages."""
     e = page_elements(captures, "categories")
     return e.select("url", "fetched_at", "rendered", "pos", "name",
-                    F.col("img").alias("image_url"), *_metrics())
+                    F.col("img").alias("image_url"), *metrics())
 
 
 def extract_years(captures: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def extract_years(captures: DataFrame) -> DataFrame:
     e = page_elements(captures, "years", with_sport=True)
     return (e.withColumn("year", canonical_year("name"))
             .filter(F.col("year").isNotNull())
-            .select("url", "fetched_at", "rendered", "pos", "sport", "year", *_metrics()))
+            .select("url", "fetched_at", "rendered", "pos", "sport", "year", *metrics()))
 
 
 def extract_sets(captures: DataFrame) -> DataFrame:

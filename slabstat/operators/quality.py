@@ -226,6 +226,76 @@ def validation_summary(orphans: DataFrame, uniques: DataFrame, constraints: Data
     return findings, summary
 
 
+def _written_rules() -> dict[str, Column]:
+    """The test that every row of a table written by a job must pass."""
+    c = F.col
+    year = full_match("year", FOUR_DIGITS)
+    counted = lambda *names: F.forall(F.array_compact(F.array(*names)), lambda n: n >= 0)
+    return {
+        "years_index": year, "sets_per_year": year, "cards_per_set": year,
+        "card_grade_rows": F.coalesce(year, F.lit(True)) & full_match("tag_grade", GRADE_PATTERN),
+        "totals_rollups": F.coalesce(year, F.lit(True)) & c("scope").isin("sport", "year", "set", "card"),
+        "category_totals": counted("num_sets", "total_items", "total_graded"),
+        "year_totals": counted("num_sets", "total_items", "total_graded"),
+        "set_totals": counted("num_cards", "total_items", "total_graded"),
+        "population_reports": (c("population_count") >= 0) & (c("population_count") <= c("total_graded")),
+    }
+
+
+def written_parents() -> dict[str, tuple[list[str], str, list[str]]]:
+    """Parent of each written table that has one: (columns, parent, parent columns)."""
+    lineage = {child: (cols, parent, pcols) for child, cols, parent, pcols in LINEAGE}
+    totals = {name: ([col], parent, [pcol]) for name in ("category_totals", "year_totals", "set_totals")
+              for col, parent, pcol in SPECS[name].parents}
+    return lineage | totals
+
+
+def written_failures(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """(table_name, row, failed): every different failing row of the tables that
+    jobs write, as JSON, with how many of its copies fail each check.
+
+    unique: copies beyond the first of their key, where NULL equals NULL.
+    parent: rows whose key columns stand in no parent row. rule: rows that
+    break a row rule; a NULL operand passes. Only rows with a repeated key are
+    grouped, by aggregation, so a key repeated without end stays small.
+    """
+    parents, broken, repeats = written_parents(), [], []
+    text = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")
+    for name, rule in _written_rules().items():
+        table, key, label = tables[name], list(SPECS[name].key), F.lit(name).alias("table_name")
+        broken.append(table.filter(~rule).select(label, text, F.lit("rule").alias("check")))
+        if name in parents:
+            cols, parent, pcols = parents[name]
+            known = tables[parent].select(*[F.col(p).alias(c) for c, p in zip(cols, pcols)]).distinct()
+            broken.append(table.join(known, cols, "left_anti").select(*table.columns)
+                          .select(label, text, F.lit("parent").alias("check")))
+        again = table.groupBy(*key).count().filter("count > 1").select(*[F.col(k).alias(f"again_{k}") for k in key])
+        same = F.lit(True)
+        for k in key:
+            same = same & F.col(k).eqNullSafe(F.col(f"again_{k}"))
+        repeats.append(table.join(again, same, "left_semi").select(label, text, F.to_json(F.struct(*key)).alias("key")))
+    rows = _union(repeats).groupBy("table_name", "key", "row").agg(F.count("*").alias("n"))
+    beyond = rows.join(rows.groupBy("table_name", "key").agg(F.min("row").alias("first")), ["table_name", "key"]).select(
+        "table_name", "row", F.lit("unique").alias("check"),
+        (F.col("n") - (F.col("row") == F.col("first")).cast("long")).alias("copies")).filter("copies > 0")
+    counted = _union(broken).groupBy("table_name", "row", "check").agg(F.count("*").alias("copies")).unionByName(beyond)
+    return counted.groupBy("table_name", "row").agg(
+        F.map_from_entries(F.collect_list(F.struct("check", "copies"))).alias("failed"))
+
+
+def written_tables_check(failures: DataFrame) -> DataFrame:
+    """Violations per written table and check, from `written_failures`. Broken
+    discovery tables are warnings, as the site may list what it never shows."""
+    discovery = {child for child, *_ in LINEAGE}
+    checks = [(name, check, "warning" if name in discovery else "error") for name in _written_rules()
+              for check in ("unique", "parent", "rule") if check != "parent" or name in written_parents()]
+    found = failures.select("table_name", F.explode("failed").alias("check", "copies")) \
+        .groupBy("table_name", "check").agg(F.sum("copies").alias("copies"))
+    every = failures.sparkSession.createDataFrame(checks, "table_name string, check string, severity string")
+    return every.join(found, ["table_name", "check"], "left").select(
+        "table_name", "check", F.coalesce("copies", F.lit(0)).cast("long").alias("violations"), "severity")
+
+
 # DuckDB statements of the check results over the tables registered as views.
 ORPHAN_CHECK_SQL = " UNION ALL ".join(
     f"SELECT '{c}.{col}' AS \"check\", '{p}.{pc}' AS parent, count(*) AS violations, 'error' AS severity "

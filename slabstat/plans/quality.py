@@ -9,7 +9,9 @@ from pyspark.errors import AnalysisException
 
 from slabstat.operators import feed as FD
 from slabstat.operators import quality as Q
+from slabstat.plans import refresh, reports
 from slabstat.session import new_store, shared_dir
+from slabstat.sources import monthly
 from slabstat.sources.tables import CORE_TABLES, read_table, table_path
 
 CONTRACT_TABLES = CORE_TABLES + ("audit_logs",)
@@ -40,6 +42,21 @@ def lineage_check_job(spark: SparkSession, root: str) -> DataFrame:
     return Q.lineage_check(tables)
 
 
+def written_tables_check_job(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Run the discovery, totals and report jobs and check the tables that they
+    write. Failing rows go to a quarantine table with the checks they fail."""
+    store = store or new_store(spark, "written-tables")
+    refresh.discovery_ingest_job(spark, root, store)
+    reports.totals_rollup_report(spark, root, store)
+    _, history = reports.refresh_population_reports(spark, root, store)
+    tables = _tables(spark, root, ("categories", "years", "sets"))
+    tables |= _tables(spark, store, refresh.DISCOVERY + ("category_totals", "year_totals", "set_totals", "totals_rollups"))
+    tables["population_reports"] = monthly.read_months(spark, history)
+    quarantine = f"{store}/written_tables_quarantine"
+    Q.written_failures(tables).write.parquet(quarantine)
+    return Q.written_tables_check(spark.read.parquet(quarantine))
+
+
 def unique_check_job(spark: SparkSession, root: str) -> DataFrame:
     return Q.unique_check(_tables(spark, root))
 

@@ -29,6 +29,7 @@ from slabstat.operators.merge import KEEP, merge
 from slabstat.plans import feed as feed_jobs
 from slabstat.session import new_store, shared_dir
 from slabstat.sources import monthly
+from slabstat.sources.captures import page_copies
 from slabstat.sources.tables import SPECS, read_table, table_exists
 
 BASE = P.REPORT_BASE
@@ -166,7 +167,7 @@ def discovery_ingest_job(spark: SparkSession, root: str, store: str | None = Non
     tables already in ``root`` when present) and report rows and
     quarantined entries per table."""
     store = store or new_store(spark, "discovery")
-    found, bad = discovery_rows(read_table(spark, root, "captures"))
+    found, bad = discovery_rows(page_copies(spark, root))
     current = {name: read_table(spark, root, name) if table_exists(spark, root, name)
                else _empty(spark, name) for name in DISCOVERY}
     merged = merge_discovery(current, found)

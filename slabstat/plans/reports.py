@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slabstat.operators import reports as R
+from slabstat.operators.timeline import population_timeline
 from slabstat.session import new_store
 from slabstat.sources import monthly
 from slabstat.sources.tables import read_table
@@ -62,6 +63,10 @@ def population_change_report(spark: SparkSession, root: str) -> DataFrame:
     return R.population_change(*_t(spark, root, "populations", "snapshots", "cards"))
 
 
+def population_timeline_report(spark: SparkSession, root: str) -> DataFrame:
+    return population_timeline(*_t(spark, root, "populations", "snapshots", "grades", "cards", "categories"))
+
+
 def card_count_report(spark: SparkSession, root: str) -> DataFrame:
     return R.card_count(*_t(spark, root, "cards", "sets", "years", "categories"))
 

@@ -14,7 +14,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slabstat.sources.tables import read_table
+from slabstat.sources.tables import read_table, table_exists
 
 REPORT_BASE = "https://grading.example/pop-report"
 
@@ -24,6 +24,15 @@ def scan_captures(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "captures")
 
 
+def page_copies(spark: SparkSession, root: str) -> DataFrame:
+    """All stored page copies: captures and, where stored, the whole-site crawls
+    in site_pages."""
+    copies = read_table(spark, root, "captures")
+    if table_exists(spark, root, "site_pages"):
+        copies = copies.unionByName(read_table(spark, root, "site_pages"))
+    return copies
+
+
 def scan_html_files(spark: SparkSession, folder: str, base: str = REPORT_BASE,
                     glob: str = "*.html", rendered: bool = False) -> DataFrame:
     """Loose HTML files under ``folder`` (recursively) as capture rows. A file

@@ -121,8 +121,9 @@ _spec("grade_row_feed", [("batch_id", L, False), ("pos", I, False)]
       + [(c, S, True) for c in GRADE_ROW_COLUMNS] + [("cert_number", S, True),
                                                      ("discovered_at", TS, False)],
       key=("batch_id", "pos"))
-_spec("captures", [("url", S, False), ("html", S, True), ("fetched_at", TS, False),
-                   ("rendered", B, False), ("level", S, True), ("sport", S, True)])
+for pages in ("captures", "site_pages"):
+    _spec(pages, [("url", S, False), ("html", S, True), ("fetched_at", TS, False),
+                  ("rendered", B, False), ("level", S, True), ("sport", S, True)])
 _spec("metric_samples", [("seq", L, False), ("name", S, False), ("ts", TS, False),
                          ("value", D, False), ("labels", SMAP, True)], key=("seq",))
 _spec("span_events", [("seq", L, False), ("run_id", L, False), ("name", S, False),

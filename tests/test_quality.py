@@ -59,3 +59,31 @@ def test_lineage_and_integrity_run(spark, root):
     out = J.integrity_validation_job(spark, root)
     last = out.filter(F.col("kind") == "summary").collect()
     assert len(last) == 1
+
+
+def test_written_tables_report_repeats_orphans_and_broken_rules(spark):
+    """Tables made up for the test: each fault stands once or twice."""
+    import json
+    from datetime import datetime
+
+    from slabstat.sources.tables import SPECS
+    at = datetime(2024, 1, 1)
+    make = lambda name, rows: spark.createDataFrame(rows, SPECS[name].schema)
+    tables = {n: make(n, []) for n in SPECS}
+    tables["categories"] = make("categories", [(1, "Golf", None, True, at, None, None)] * 2)
+    year = ("Golf", "1999", "u", True, at)
+    tables["years_index"] = make("years_index", [year, year, year, ("Golf", "1999", "v", True, at), ("Chess", "99", "u", True, at)])
+    tables["category_totals"] = make("category_totals", [(1, 2, None, -1, at), (7, 1, 1, 1, at)])
+    roll = ("sport", "Golf", None, None, None, {"num_sets": 1.0}, at)
+    tables["totals_rollups"] = make("totals_rollups", [roll, roll, ("world", "Golf", "19", None, None, {}, at)])
+    tables["population_reports"] = make("population_reports", [(None, "c", g, at, n, t, at, at, "2024_01")
+                                                               for g, n, t in (("9", 2, 1), ("8", 2, None), ("7", -1, None))])
+    failures = Q.written_failures(tables)
+    report = {(r.table_name, r.check): r.violations for r in Q.written_tables_check(failures).collect()}
+    assert len(report) == 25
+    assert {k: n for k, n in report.items() if n} == {
+        ("years_index", "unique"): 3, ("years_index", "parent"): 1, ("years_index", "rule"): 1,
+        ("category_totals", "parent"): 1, ("category_totals", "rule"): 1,
+        ("totals_rollups", "unique"): 1, ("totals_rollups", "rule"): 1, ("population_reports", "rule"): 2}
+    chess = [r.failed for r in failures.collect() if json.loads(r.row).get("sport") == "Chess"]
+    assert chess == [{"parent": 1, "rule": 1}]

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from oracle import assert_same
 from slabstat.operators import reports as R
+from slabstat.operators.timeline import POPULATION_TIMELINE_SQL
 from slabstat.plans import reports as J
 
 CASES = [
@@ -17,6 +18,7 @@ CASES = [
     ("monthly_trend", J.monthly_trend_report, R.MONTHLY_TREND_SQL, ["month", "sport"]),
     ("grade_statistics", J.grade_statistics_report, R.GRADE_STATISTICS_SQL, ["grade_label"]),
     ("population_change", J.population_change_report, R.POPULATION_CHANGE_SQL, None),
+    ("population_timeline", J.population_timeline_report, POPULATION_TIMELINE_SQL, None),
     ("card_count", J.card_count_report, R.CARD_COUNT_SQL, None),
     ("common_grades", J.common_grades_report, R.COMMON_GRADES_SQL, ["grade_label"]),
     ("player_inventory", J.player_inventory_report, R.PLAYER_INVENTORY_SQL, ["year", "set_name"]),
