@@ -7,6 +7,9 @@ copy in other letter case has other names. Windows with the item's own words
 count as they are. The others of one item on one diagonal (the same shift
 between item and document) must fill the slots consistently: each value of the
 item stands for one value of the document and the reverse.
+
+Items under five words are one window, looked for by its plain words. In scripts
+written without spaces, every character is a word.
 """
 
 from __future__ import annotations
@@ -19,6 +22,11 @@ from slabstat.llm.store import read_table, written
 
 WINDOW = 5
 SIMILARITY = 0.8
+#: Documents are dropped only for items of at least this many words.
+SHORTEST = 3
+#: Scripts whose words no space divides.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+BETWEEN = r"[^\p{L}\p{M}\p{N}]+"
 UNITS = ("mm cm m km ft yd mi mg g kg lb oz ml l gal s sec min h hr hours minutes seconds days weeks months years "
          "mph kmh usd eur gbp dollars euros cents percent degrees watts volts metres meters miles feet inches grams "
          "kilograms pounds litres liters").split()
@@ -42,27 +50,43 @@ def _is_slot(form: Column) -> Column:
     return form.isin(*[F.xxhash64(F.lit(x)) for x in (NUMBER, NAME, UNIT)])
 
 
-def _windows(texts: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, words, forms, at, form, plain): every window of five words of
-    `text`, with the hash of its template and of its plain words.
+def _words(text: Column) -> Column:
+    apart = F.when(text.rlike(UNSPACED), F.split(text, f"{BETWEEN}|(?<={UNSPACED})|(?={UNSPACED})"))
+    # A text that starts or ends with a mark splits into an empty word there.
+    return F.array_remove(F.coalesce(apart, F.split(text, BETWEEN)), "")
+
+
+def _spelled(texts: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, words, forms, plains): the words of `text` with hashes of their
+    template and plain forms."""
+    return texts.select(*keys, _words(F.col("text")).alias("words")).select(
+        *keys, "words", F.transform("words", lambda w: F.xxhash64(_template(w))).alias("forms"),
+        F.transform("words", lambda w: F.xxhash64(_plain(w))).alias("plains"))
+
+
+def _stretch(words: str, at: Column, size: int) -> Column:
+    """The hash of `size` words from `at` on; NULL where fewer are left."""
+    return F.when(at + size <= F.size(words), F.xxhash64(*[F.get(words, at + k) for k in range(size)]))
+
+
+def _windows(spelled: DataFrame, keys: list[str], short: tuple[int, ...] = ()) -> DataFrame:
+    """(keys, words, forms, at, hash, plain): every window of five words, once
+    for each hash that it can be matched by, and every window of a `short` size
+    by its plain words.
 
     The arrays belong to the whole text. Reading them after the windows are
     filtered costs nothing for the windows that go.
     """
-    # A text that starts or ends with a mark splits into an empty word there.
-    words = texts.select(*keys, F.array_remove(F.split("text", r"[^\p{L}\p{M}\p{N}]+"), "").alias("words"))
-    forms = words.select(*keys, "words", F.transform("words", lambda w: F.xxhash64(_template(w))).alias("forms"),
-                         F.transform("words", lambda w: F.xxhash64(_plain(w))).alias("plains"))
-    spots = F.when(F.size("forms") >= WINDOW, F.sequence(F.lit(0), F.size("forms") - WINDOW))
-    window = lambda words: F.xxhash64(*[F.get(words, F.col("at") + k) for k in range(WINDOW)])
-    return forms.select(*keys, "words", "forms", "plains", F.explode(spots).alias("at")) \
-        .select(*keys, "words", "forms", "at", window("forms").alias("form"), window("plains").alias("plain"))
-
-
-def _hashes() -> Column:
-    """A row for each hash that a window can be matched by."""
-    both = F.array("form", "plain")
-    return F.explode(F.when(F.col("form") == F.col("plain"), F.array("plain")).otherwise(both)).alias("hash")
+    least, at = min(WINDOW, *short, WINDOW), F.col("at")
+    spots = F.when(F.size("words") >= least, F.sequence(F.lit(0), F.size("words") - least))
+    match = lambda hash, plain: F.when(hash.isNotNull(), F.struct(hash.alias("hash"), plain.alias("plain")))
+    form, plain = F.col("form"), F.col("plain")
+    few = [match(h, h) for h in (_stretch("plains", at, size) for size in short)]
+    return spelled.select(*keys, "words", "forms", "plains", F.explode(spots).alias("at")) \
+        .withColumns({"form": _stretch("forms", at, WINDOW), "plain": _stretch("plains", at, WINDOW)}) \
+        .select(*keys, "words", "forms", "at", F.explode(F.array(
+            match(plain, plain), F.when(form != plain, match(form, plain)), *few)).alias("match")) \
+        .filter("match is not null").select(*keys, "words", "forms", "at", "match.*")
 
 
 def _outer_words() -> list[Column]:
@@ -71,43 +95,56 @@ def _outer_words() -> list[Column]:
     return [_plain(F.get("words", "at")).alias("first"), _plain(F.get("words", F.col("at") + (WINDOW - 1))).alias("last")]
 
 
-def _item_windows(benchmark: DataFrame) -> DataFrame:
+def _item_windows(benchmark: DataFrame, shortest: int) -> DataFrame:
     """The windows to look for and how many each item has. Windows made of
     placeholders alone say nothing and are left out, unless the item has no
-    others: then their plain words are looked for."""
-    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).distinct() \
-        .withColumn("item", F.xxhash64("item_id", "text"))
+    others: then their plain words are looked for. `short` is the number of
+    words of an item that is a shorter window."""
+    items = _spelled(benchmark.select("item_id", F.col("text").cast("string").alias("text")).distinct()
+                     .withColumn("item", F.xxhash64("item_id", "text")), ["item_id", "item"]) \
+        .filter(F.size("words") >= shortest)
     form = lambda k: F.get("forms", F.col("at") + k)
     some_word = ~F.lit(True)
     for k in range(WINDOW):
         some_word = some_word | ~_is_slot(form(k))
     rows = _windows(items, ["item_id", "item"]).withColumn("telling", some_word)
-    sizes = rows.groupBy("item").agg(F.count_if("telling").alias("n_telling"), F.count("*").alias("n"))
-    return rows.select("*", _hashes(), *_outer_words()).join(sizes, "item") \
+    sizes = rows.groupBy("item").agg(F.count_distinct(F.when(F.col("telling"), F.col("at"))).alias("n_telling"),
+                                     F.count_distinct("at").alias("n"))
+    long = rows.select("*", *_outer_words()).join(sizes, "item") \
         .filter("telling or (n_telling = 0 and hash = plain)").select(
             "item_id", "item", F.col("at").alias("item_at"), "hash", F.col("plain").alias("item_plain"),
             F.when(_is_slot(form(0)), F.col("first")).alias("item_first"),
             F.when(_is_slot(form(WINDOW - 1)), F.col("last")).alias("item_last"),
-            F.when(F.col("n_telling") > 0, F.col("n_telling")).otherwise(F.col("n")).alias("windows"))
+            F.when(F.col("n_telling") > 0, F.col("n_telling")).otherwise(F.col("n")).alias("windows"),
+            F.lit(None).cast("int").alias("short"))
+    whole = F.coalesce(*[_stretch("plains", F.lit(0), size) for size in range(WINDOW - 1, 0, -1)])
+    none = F.lit(None).cast("string")
+    few = items.filter(F.size("words").between(1, WINDOW - 1)).select(
+        "item_id", "item", F.lit(0).alias("item_at"), whole.alias("hash"), whole.alias("item_plain"), none.alias("item_first"),
+        none.alias("item_last"), F.lit(1).cast("long").alias("windows"), F.size("words").alias("short"))
+    return long.unionByName(few)
 
 
 def _text_key() -> Column:
     return F.xxhash64(F.col("text").cast("string")).alias("text_key")
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY, shortest: int = 1) -> DataFrame:
     """(doc_id, text_key, item_id, share, reworded), one row per document text
     and benchmark item that it holds.
 
     `docs` has doc_id and text, `benchmark` item_id and text. `share` is the
     part of the item's windows found, at least `similarity`: with their own
     words in any letter case, or with consistent slots. `reworded` tells that
-    some of them hold another value than the item. Texts and items under five words match nothing, nulls included.
+    some of them hold another value than the item. Items under `shortest` words
+    are left out. Null and empty texts and items match nothing.
     """
-    items = written(_item_windows(benchmark), "benchmark-windows")
+    items = written(_item_windows(benchmark, shortest), "benchmark-windows")
+    short = tuple(r.short for r in items.select("short").distinct().collect() if r.short)  # at most four sizes
     wanted = bit_filter(items.select(slot_of(F.col("hash")).alias("slot")).distinct())
     texts = docs.select(F.col("doc_id").cast("long"), _text_key(), F.col("text").cast("string").alias("text"))
-    rows = _windows(texts, ["doc_id", "text_key"]).select("*", _hashes()).withColumn("slot", slot_of(F.col("hash")))
+    key = ["doc_id", "text_key"]
+    rows = _windows(_spelled(texts, key), key, short).withColumn("slot", slot_of(F.col("hash")))
     met = passing(rows, "slot", wanted).filter("passes") \
         .select("doc_id", "text_key", "at", "hash", "plain", *_outer_words()).join(items, "hash") \
         .withColumn("changed", F.col("plain") != F.col("item_plain"))
@@ -129,8 +166,11 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMI
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The rows of `docs` that hold no benchmark item, all columns unchanged.
-    Only rows that a fixed-size filter cannot clear are shuffled."""
-    bad = written(contaminated(docs, benchmark, similarity).select(
+
+    Items of one or two words are no proof of a copy and drop nothing. Rows with
+    null or empty text stay, and so do repeated ones. Only rows that a fixed-size
+    filter cannot clear are shuffled."""
+    bad = written(contaminated(docs, benchmark, similarity, SHORTEST).select(
         F.xxhash64("doc_id", "text_key").alias("bad")).distinct(), "contaminated")
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                          F.xxhash64(F.col("doc_id").cast("long"), _text_key()).alias("row_key"))

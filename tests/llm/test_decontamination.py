@@ -8,7 +8,7 @@ ITEM = ("A train leaves Paris at 9 and travels 120 km to Lyon in 2 hours while a
 OTHER = ("A train leaves Rome at 7 and travels 300 miles to Milan in 5 hours while another train waits at Rome "
          "until Peter has bought 4 tickets for the way back")
 MIXED = OTHER.replace("waits at Rome", "waits at Milan")
-ITEMS = [(1, ITEM), (2, "too short to match"), (3, None), (4, ""), (5, "Anna Ben Carl Dora Emil Fritz Gina Hans"),
+ITEMS = [(1, ITEM), (2, "short items match too"), (3, None), (4, ""), (5, "Anna Ben Carl Dora Emil Fritz Gina Hans"),
          (6, "plain words in a row that never change at all here")]
 
 
@@ -46,6 +46,23 @@ def test_finds_short_items_with_marks_around_them(spark, documents):
     assert got == {(1, 1, 1.0), (2, 2, 1.0)}
 
 
+def test_finds_items_under_five_words(spark, documents):
+    items = [(1, "What is 2+2?"), (2, "Name three"), (3, "Photosynthesis"), (4, "?!"), (5, "Define a prime number")]
+    docs = documents([(1, "First: what is 2 + 2?"), (2, "Name three"), (3, "On photosynthesis, at length"), (4, "What is 2 + 3?"),
+                      (5, "to define a prime number, name three of them"), (6, "define a prime"), (7, "?!"), (8, None)])
+    got = {(r.doc_id, r.item_id, r.share, r.reworded) for r in D.contaminated(docs, benchmark(spark, items)).collect()}
+    assert got == {(d, i, 1.0, False) for d, i in ((1, 1), (2, 2), (3, 3), (5, 5), (5, 2))}
+    kept = D.drop_contaminated(docs, benchmark(spark, items))
+    assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 6, 7, 8]
+
+
+def test_finds_items_in_scripts_without_spaces(spark, documents):
+    items = [(1, "一个农夫有十七只羊，除了九只以外都死了，还剩几只？"), (2, "水の沸点は何度ですか"), (3, "น้ำเดือดที่อุณหภูมิเท่าไร")]
+    docs = documents([(i, f"前面的文字{text}后面的文字 and more") for i, text in items] + [(4, "一个农夫有两只狗和三只猫，它们都很好。")])
+    got = {(r.doc_id, r.item_id, r.share) for r in D.contaminated(docs, benchmark(spark, items)).collect()}
+    assert got == {(1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)}
+
+
 def test_one_changed_occurrence_leaves_the_rest(spark, documents):
     """Paris stands twice in the item. Where Anna replaces it, she would stand
     for two names, so only the windows without it count."""
