@@ -14,9 +14,9 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from slabstat.plans import feed, pages, quality, refresh, reports, streams, telemetry
+from slabstat.plans import crawl, feed, pages, quality, refresh, reports, streams, telemetry, totals
 
-MODULES = (reports, feed, pages, quality, telemetry, streams, refresh)
+MODULES = (reports, totals, feed, pages, crawl, quality, telemetry, streams, refresh)
 
 
 def jobs() -> dict:

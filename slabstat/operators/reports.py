@@ -512,51 +512,52 @@ UNION ALL SELECT 'populations', count(*), NULL FROM populations
 
 def card_totals_tree(categories, years, sets, cards, populations, snapshots) -> DataFrame:
     """One row per card whose chain card -> set -> year -> sport is whole,
-    with its ids, names and latest-snapshot population (0 if none)."""
+    with its ids, names and latest-snapshot population (0 if none). A card is
+    named as on its page, "Player #Number", or by its card_uid without a player."""
     per_card = (latest_snapshot(populations, snapshots)
                 .groupBy("card_uid").agg(F.sum("count").alias("card_graded")))
-    return (cards.select(F.col("id").alias("card_id"), "card_uid", "set_id")
+    number = F.when(F.col("card_number") != "", F.concat(F.lit(" #"), "card_number"))
+    name = F.coalesce(F.concat("player", number), "player", "card_uid")
+    return (cards.select(F.col("id").alias("card_id"), "card_uid", "set_id", name.alias("card_name"))
             .join(_set_dim(sets).select("set_id", "set_name", "set_year_id"), "set_id")
             .join(_year_dim(years, "set_year_id"), "set_year_id")
             .join(_sport_dim(categories, "year_category_id"), "year_category_id")
             .join(per_card, "card_uid", "left")
-            .select("card_id", "card_uid", "set_id", "set_name",
-                    F.col("set_year_id").alias("year_id"), "year",
+            .select("card_id", "card_uid", "card_name", "set_id", "set_name",
+                    F.col("set_year_id").alias("year_id"), F.col("year").cast("string").alias("year"),
                     F.col("year_category_id").alias("category_id"), "sport",
                     F.coalesce("card_graded", F.lit(0)).alias("card_graded")))
 
 
-def totals_rollup(categories, years, sets, cards, populations, snapshots) -> DataFrame:
-    """Stored totals at sport, year, set and card scope, with no grand total.
+SET_PLACE = ["set_id", "set_name", "year_id", "year", "category_id", "sport"]
 
-    num_sets counts distinct sets below, num_cards and total_items distinct
-    cards below, total_graded sums the latest snapshot's counts of those
-    cards. Cards are aggregated once per card and once per set; the year and
-    sport scopes then add up the per-set rows, so the card table is shuffled
-    about twice rather than once per scope. Adding per-set distinct counts is
+
+def totals_per_set(tree: DataFrame) -> DataFrame:
+    """Distinct cards and their graded copies per set, with the set's place."""
+    return tree.groupBy(*SET_PLACE).agg(F.count_distinct("card_id").alias("num_cards"),
+                                        F.sum("card_graded").alias("total_graded"))
+
+
+def rollup_rows(tree: DataFrame, per_set: DataFrame) -> DataFrame:
+    """Totals at sport, year, set and card scope, with the name of each card.
+    The upper scopes add up the per-set rows. Adding per-set distinct counts is
     exact because a card id (unique in cards) belongs to one set."""
-    tree = (card_totals_tree(categories, years, sets, cards, populations, snapshots)
-            .withColumn("year", F.col("year").cast("string")))
     null = F.lit(None).cast("string")
     card = (tree.groupBy("sport", "year", "set_name", "card_uid")
             .agg(F.count_distinct("set_id").alias("num_sets"),
                  F.count_distinct("card_id").alias("num_cards"),
-                 F.sum("card_graded").alias("total_graded"))
+                 F.sum("card_graded").alias("total_graded"), F.min("card_name").alias("card_name"))
             .select(F.lit("card").alias("scope"), "sport", "year", F.col("set_name").alias("set_title"),
-                    "card_uid", "num_sets", "num_cards", "total_graded"))
-    per_set = (tree.groupBy("set_id", "sport", "year", "set_name")
-               .agg(F.count_distinct("card_id").alias("num_cards"),
-                    F.sum("card_graded").alias("total_graded")))
+                    "card_uid", "card_name", "num_sets", "num_cards", "total_graded"))
 
     def level(scope: str, keys: list[str]) -> DataFrame:
-        agg = per_set.groupBy(*keys).agg(F.count(F.lit(1)).alias("num_sets"),
+        agg = per_set.groupBy(*keys).agg(F.count_distinct("set_id").alias("num_sets"),
                                          F.sum("num_cards").alias("num_cards"),
                                          F.sum("total_graded").alias("total_graded"))
-        cols = {"sport": F.col("sport"), "year": F.col("year") if "year" in keys else null,
-                "set_title": F.col("set_name") if "set_name" in keys else null}
-        return agg.select(F.lit(scope).alias("scope"), cols["sport"].alias("sport"),
-                          cols["year"].alias("year"), cols["set_title"].alias("set_title"),
-                          null.alias("card_uid"), "num_sets", "num_cards", "total_graded")
+        return agg.select(F.lit(scope).alias("scope"), "sport",
+                          (F.col("year") if "year" in keys else null).alias("year"),
+                          (F.col("set_name") if "set_name" in keys else null).alias("set_title"),
+                          null.alias("card_uid"), null.alias("card_name"), "num_sets", "num_cards", "total_graded")
 
     rows = (card.unionByName(level("set", ["sport", "year", "set_name"]))
             .unionByName(level("year", ["sport", "year"]))
@@ -565,7 +566,17 @@ def totals_rollup(categories, years, sets, cards, populations, snapshots) -> Dat
                        F.col("num_sets").cast("bigint").alias("num_sets"),
                        F.col("num_cards").cast("bigint").alias("num_cards"),
                        F.col("num_cards").cast("bigint").alias("total_items"),
-                       F.coalesce("total_graded", F.lit(0)).cast("bigint").alias("total_graded"))
+                       F.coalesce("total_graded", F.lit(0)).cast("bigint").alias("total_graded"), "card_name")
+
+
+def totals_rollup(categories, years, sets, cards, populations, snapshots) -> DataFrame:
+    """Stored totals at sport, year, set and card scope, with no grand total.
+
+    num_sets counts distinct sets below, num_cards and total_items distinct
+    cards below, total_graded sums the latest snapshot's counts of those
+    cards."""
+    tree = card_totals_tree(categories, years, sets, cards, populations, snapshots)
+    return rollup_rows(tree, totals_per_set(tree)).drop("card_name")
 
 
 TOTALS_ROLLUP_SQL = """
@@ -594,23 +605,17 @@ FROM rolled WHERE gid <> 15
 """
 
 
-def totals_by_ids(categories, years, sets, cards, populations, snapshots):
+def totals_by_ids(per_set: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Totals keyed by ids, the inputs of the per-sport, per-year and per-set
     totals tables: (category_totals, year_totals, set_totals) batches."""
-    tree = card_totals_tree(categories, years, sets, cards, populations, snapshots)
-    cat = (tree.groupBy("category_id")
-           .agg(F.count_distinct("set_id").alias("num_sets"),
-                F.count_distinct("card_id").alias("total_items"),
-                F.sum("card_graded").cast("bigint").alias("total_graded")))
-    yr = (tree.groupBy("year_id")
-          .agg(F.count_distinct("set_id").alias("num_sets"),
-               F.count_distinct("card_id").alias("total_items"),
-               F.sum("card_graded").cast("bigint").alias("total_graded")))
-    st = (tree.groupBy("set_id")
-          .agg(F.count_distinct("card_id").alias("num_cards"),
-               F.count_distinct("card_id").alias("total_items"),
-               F.sum("card_graded").cast("bigint").alias("total_graded")))
-    return cat, yr, st
+    graded = F.sum("total_graded").cast("bigint").alias("total_graded")
+
+    def level(key: str) -> DataFrame:
+        return per_set.groupBy(key).agg(F.count_distinct("set_id").alias("num_sets"),
+                                        F.sum("num_cards").alias("total_items"), graded)
+
+    return level("category_id"), level("year_id"), per_set.groupBy("set_id").agg(
+        F.sum("num_cards").alias("num_cards"), F.sum("num_cards").alias("total_items"), graded)
 
 
 def population_reports(populations, grades, snapshots):

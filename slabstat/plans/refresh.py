@@ -211,9 +211,11 @@ def weekly_refresh_job(spark: SparkSession, root: str, store: str | None = None,
     pops = read_table(spark, root, "populations").unionByName(
         spark.read.parquet(f"{snap}/populations.parquet"))
     new_snap = snapshots.filter(F.col("captured_at") == F.lit(as_of))
-    rollup = R.totals_rollup(cats, years, sets, cards, pops, new_snap)
-    rollup.write.mode("overwrite").parquet(f"{store}/totals_rollup.parquet")
-    cat_t, year_t, set_t = R.totals_by_ids(cats, years, sets, cards, pops, new_snap)
+    R.card_totals_tree(cats, years, sets, cards, pops, new_snap).write.mode("overwrite").parquet(f"{store}/_cards")
+    tree = spark.read.parquet(f"{store}/_cards")
+    R.rollup_rows(tree, R.totals_per_set(tree)).drop("card_name") \
+        .write.mode("overwrite").parquet(f"{store}/totals_rollup.parquet")
+    cat_t, year_t, set_t = R.totals_by_ids(R.totals_per_set(tree))
     stamp = F.lit(as_of).cast("timestamp")
     for name, df in (("category_totals", cat_t), ("year_totals", year_t), ("set_totals", set_t)):
         df.withColumn("last_updated", stamp).write.mode("overwrite").parquet(f"{store}/{name}.parquet")

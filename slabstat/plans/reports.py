@@ -100,13 +100,23 @@ def totals_rollup_report(spark: SparkSession, root: str, store: str | None = Non
     """Totals at every scope. The per-sport, per-year and per-set totals and
     the rollup rows (metrics as a map) are upserted into the stored totals
     tables: those in ``root`` when present, written to ``store``."""
+    store = store or new_store(spark, "totals")
+    tree = R.card_totals_tree(*_t(spark, root, "categories", "years", "sets", "cards", "populations", "snapshots"))
+    tree.write.mode("overwrite").parquet(f"{store}/_cards")
+    tree = spark.read.parquet(f"{store}/_cards")
+    R.totals_per_set(tree).write.mode("overwrite").parquet(f"{store}/_sets")
+    return write_totals(spark, root, store, tree, spark.read.parquet(f"{store}/_sets"), as_of)
+
+
+def write_totals(spark: SparkSession, root: str, store: str, tree: DataFrame, per_set: DataFrame,
+                 as_of: datetime | None = None) -> DataFrame:
+    """Upsert the four totals tables from totals per card and per set; returns
+    the totals at every scope. Cards of a set that share a name share a row of
+    totals_rollups."""
     from slabstat.operators import dimensions as D
     from slabstat.sources.tables import SPECS, table_exists
-    store = store or new_store(spark, "totals")
     as_of = as_of or datetime.now(timezone.utc)
-    core = _t(spark, root, "categories", "years", "sets", "cards", "populations", "snapshots")
-    rollup = R.totals_rollup(*core)
-    rollup.write.mode("overwrite").parquet(f"{store}/_rollup")
+    R.rollup_rows(tree, per_set).write.mode("overwrite").parquet(f"{store}/_rollup")
     rollup = spark.read.parquet(f"{store}/_rollup")
 
     def stored(name):
@@ -114,17 +124,18 @@ def totals_rollup_report(spark: SparkSession, root: str, store: str | None = Non
                 else spark.createDataFrame([], SPECS[name].schema))
 
     for name, key, batch in zip(("category_totals", "year_totals", "set_totals"),
-                                ("category_id", "year_id", "set_id"), R.totals_by_ids(*core)):
+                                ("category_id", "year_id", "set_id"), R.totals_by_ids(per_set)):
         D.upsert_totals(stored(name), batch, key, as_of).write.mode("overwrite").parquet(
             f"{store}/{name}.parquet")
-    metrics = F.create_map(*[x for c in ("num_sets", "num_cards", "total_items", "total_graded")
-                             for x in (F.lit(c), F.col(c).cast("double"))])
-    rows = rollup.select("scope", "sport", "year", "set_title",
-                         F.col("card_uid").alias("card_name"), metrics.alias("metrics"),
-                         F.lit(0).alias("_seq"))
+    counts = ("num_sets", "num_cards", "total_items", "total_graded")
+    named = rollup.groupBy("scope", "sport", "year", "set_title", "card_name").agg(
+        F.max("num_sets").alias("num_sets"), *[F.sum(c).alias(c) for c in counts[1:]])
+    metrics = F.create_map(*[x for c in counts for x in (F.lit(c), F.col(c).cast("double"))])
+    rows = named.select("scope", "sport", "year", "set_title", "card_name", metrics.alias("metrics"),
+                        F.lit(0).alias("_seq"))
     D.upsert_totals_rollups(stored("totals_rollups"), rows, "_seq", as_of).write.mode(
         "overwrite").parquet(f"{store}/totals_rollups.parquet")
-    return rollup
+    return rollup.drop("card_name")
 
 
 def refresh_population_reports(spark: SparkSession, root: str, store: str | None = None,
