@@ -643,6 +643,17 @@ def population_reports(populations, grades, snapshots):
     return valid, quarantined
 
 
+def month_digests(populations, grades, snapshots) -> DataFrame:
+    """(snapshot_month, rows, digest) of the counts that a month's history is
+    built from. The digest adds up row hashes, so neither order nor layout of
+    the rows matters, and each task sends one row per month."""
+    snaps = _b(snapshots.select(F.col("id").alias("snapshot_id"), F.col("captured_at").alias("snapshot_date")))
+    row = F.xxhash64("card_uid", "grade_label", "snapshot_date", "count", F.col("total_graded").isNull(), "total_graded")
+    return (populations.join(_grade_dim(grades), "grade_id").join(snaps, "snapshot_id")
+            .groupBy(month_label("snapshot_date").alias("snapshot_month"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum(row.cast("decimal(20,0)")).alias("digest")))
+
+
 POPULATION_REPORTS_SQL = """
 SELECT p.card_uid, g.grade_label, sn.captured_at AS snapshot_date,
        max(p.count) AS population_count, max(p.total_graded) AS total_graded,

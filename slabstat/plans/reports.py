@@ -12,11 +12,13 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slabstat.functions.columns import month_label
 from slabstat.operators import reports as R
 from slabstat.operators.timeline import population_timeline
 from slabstat.session import new_store
 from slabstat.sources import monthly
 from slabstat.sources.tables import read_table
+from slabstat.streaming.streams import read_version, versions
 
 
 def _t(spark, root, *names):
@@ -170,15 +172,73 @@ def population_report_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     return refresh_population_reports(spark, root)[0]
 
 
+def _of(populations: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Counts of the given snapshots; their ids reach the scan as a filter."""
+    return populations.filter(F.col("snapshot_id").isin([r.id for r in snapshots.select("id").distinct().collect()]))
+
+
+def follow_history(spark: SparkSession, history: str, populations: DataFrame, grades: DataFrame,
+                   snapshots: DataFrame, as_of: datetime | None = None) -> list[str]:
+    """Bring the monthly history in ``history`` up to date and return the
+    months rewritten. A digest per month, kept beside the history, tells which
+    months have other counts than at the last run; the rest is neither built nor
+    written, so its rows keep their updated_at. The digests are stored last: a
+    run that failed is simply done again. Rows that break the count rules stay
+    out, as in `refresh_population_reports`."""
+    as_of = as_of or datetime.now(timezone.utc)
+    digests = f"{history}/_digests"
+    found = R.month_digests(populations, grades, snapshots).collect()  # one row per month
+    stored = read_version(spark, digests)
+    known = set() if stored is None else {tuple(r) for r in stored.collect()}
+    months = sorted(r.snapshot_month for r in found if tuple(r) not in known)
+    exists = monthly.exists(spark, history)
+    if exists and not months:
+        return []
+    changed = snapshots.filter(month_label("captured_at").isin(months))
+    valid, _ = R.population_reports(_of(populations, changed), grades, changed)
+    if exists:
+        upsert_population_reports(spark, history, valid, as_of)
+    else:
+        monthly.write_months(valid.withColumn("created_at", F.lit(as_of)).withColumn("updated_at", F.lit(as_of)), history)
+    names = {r.snapshot_month for r in found}
+    rows = [tuple(r) for r in found] + [r for r in known if r[0] not in names]
+    version = (versions(spark, digests) or [-1])[-1] + 1
+    spark.createDataFrame(rows, "snapshot_month string, rows long, digest decimal(30,0)").coalesce(1) \
+        .write.mode("overwrite").parquet(f"{digests}/v={version:012d}")
+    return months
+
+
+HISTORY_COLUMNS = ["card_uid", "grade_label", "snapshot_date", "population_count", "total_graded", "snapshot_month"]
+
+
+def report_history_follow_job(spark: SparkSession, root: str, history: str | None = None) -> DataFrame:
+    """The report history after the latest snapshot. The history in ``history``
+    is brought up to date; without any, it is first built from the snapshots
+    before the latest."""
+    history = history or new_store(spark, "report-history")
+    populations, grades, snapshots = _t(spark, root, "populations", "grades", "snapshots")
+    if not monthly.exists(spark, history):
+        newest = snapshots.agg(F.max("captured_at")).first()[0]
+        earlier = snapshots.filter(F.col("captured_at") < F.lit(newest))
+        follow_history(spark, history, _of(populations, earlier), grades, earlier)
+    follow_history(spark, history, populations, grades, snapshots)
+    return monthly.read_months(spark, history).select(*HISTORY_COLUMNS)
+
+
 def reports_between_job(spark: SparkSession, root: str,
                         start: datetime = datetime(2024, 1, 1, tzinfo=timezone.utc),
-                        end: datetime = datetime(2024, 12, 31, tzinfo=timezone.utc)) -> DataFrame:
+                        end: datetime = datetime(2024, 12, 31, tzinfo=timezone.utc),
+                        history: str | None = None) -> DataFrame:
     """Population report rows with snapshot_date in [start, end]; only the
-    monthly partitions that can hold the range are read."""
-    _, path = refresh_population_reports(spark, root)
-    return (monthly.read_between(spark, path, start, end)
-            .select("card_uid", "grade_label", "snapshot_date", "population_count",
-                    "total_graded", "snapshot_month"))
+    monthly partitions that can hold the range are read. ``history`` names a
+    stored history, which is read as it is; without one, the snapshots in the
+    range are flattened first."""
+    if history is None:
+        history = new_store(spark, "reports-between")
+        populations, grades, snapshots = _t(spark, root, "populations", "grades", "snapshots")
+        within = snapshots.filter(F.col("captured_at").between(F.lit(start), F.lit(end)))
+        follow_history(spark, history, _of(populations, within), grades, within)
+    return monthly.read_between(spark, history, start, end).select(*HISTORY_COLUMNS)
 
 
 def upsert_population_reports(spark: SparkSession, path: str, batch: DataFrame, as_of) -> DataFrame:

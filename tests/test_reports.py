@@ -5,6 +5,8 @@ from oracle import assert_same
 from slabstat.operators import reports as R
 from slabstat.operators.timeline import POPULATION_TIMELINE_SQL
 from slabstat.plans import reports as J
+from slabstat.sources import monthly
+from slabstat.sources.tables import read_table
 
 CASES = [
     ("latest_snapshot", J.latest_snapshot_report, R.LATEST_SNAPSHOT_SQL, None),
@@ -27,6 +29,7 @@ CASES = [
     ("table_counts", J.table_counts_report, R.TABLE_COUNTS_SQL, None),
     ("totals_rollup", J.totals_rollup_report, R.TOTALS_ROLLUP_SQL, None),
     ("population_report_refresh", J.population_report_refresh_job, R.POPULATION_REPORTS_SQL, None),
+    ("report_history_follow", J.report_history_follow_job, R.POPULATION_REPORTS_SQL, None),
     ("reports_between", J.reports_between_job, R.REPORTS_BETWEEN_SQL, None),
 ]
 
@@ -105,3 +108,27 @@ def test_views_answer_sql(spark, small_root):
     assert {"cards", "populations", "grades", "snapshots"} <= set(names)
     n = spark.sql("SELECT count(*) AS n FROM populations p JOIN grades g ON g.id = p.grade_id").first().n
     assert n > 0
+
+
+def test_only_months_with_other_counts_are_rewritten(spark, root, scratch):
+    history = scratch + "/history"
+    populations, grades, snapshots = [read_table(spark, root, t) for t in ("populations", "grades", "snapshots")]
+    months = J.follow_history(spark, history, populations, grades, snapshots)
+    assert len(months) > 1
+    files = lambda: set(monthly.read_months(spark, history).inputFiles())
+    first = files()
+    # The same rows in another order and layout are no change.
+    assert J.follow_history(spark, history, populations.repartition(3, "count"), grades, snapshots) == []
+    assert files() == first
+    # One count made up for the test changes one month.
+    one = snapshots.orderBy("captured_at").join(populations.select(F.col("snapshot_id").alias("id")), "id", "left_semi").first()
+    at = populations.filter(F.col("snapshot_id") == one.id).agg(F.min("card_uid")).first()[0]
+    hit = (F.col("snapshot_id") == one.id) & (F.col("card_uid") == at)
+    altered = populations.withColumn("count", F.when(hit, F.lit(0)).otherwise(F.col("count")))
+    month = one.captured_at.strftime("%Y_%m")
+    assert J.follow_history(spark, history, altered, grades, snapshots) == [month]
+    assert {f.split("snapshot_month=")[1][:7] for f in files() - first} == {month}
+    got = J.reports_between_job(spark, "no tables are read", history=history)
+    want = R.population_reports(altered, grades, snapshots)[0].filter(
+        "snapshot_date BETWEEN TIMESTAMP'2024-01-01' AND TIMESTAMP'2024-12-31'").select(*got.columns)
+    assert got.count() > 0 and got.exceptAll(want).count() == want.exceptAll(got).count() == 0
