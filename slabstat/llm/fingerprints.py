@@ -80,13 +80,18 @@ def _masked_halves(prints: DataFrame) -> DataFrame:
 
 
 def _links_by_index(prints: DataFrame, bits: int) -> DataFrame:
-    """Verified links of which at least one end is not crowded."""
+    """Verified links of which at least one end is not crowded.
+
+    The index has 66 rows per fingerprint, while its estimated size is that of
+    the fingerprints alone, so the joins ask for a merge: a side taken for small
+    would be gathered whole in one place.
+    """
     index = _masked_halves(prints)
     zero = index.filter("side = 0 or side is null").select("key", F.col("fp").alias("a"), F.col("crowded").alias("a_crowded"))
     one = index.filter("side = 1 or side is null").select("key", F.col("fp").alias("b"), F.col("crowded").alias("b_crowded"))
     near = (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits) & (F.col("a") != F.col("b"))
-    loose = zero.filter("not a_crowded").join(one, "key").filter(near)
-    rest = zero.filter("a_crowded").join(one.filter("not b_crowded"), "key").filter(near)
+    loose = zero.filter("not a_crowded").join(one.hint("merge"), "key").filter(near)
+    rest = zero.filter("a_crowded").join(one.filter("not b_crowded").hint("merge"), "key").filter(near)
     return loose.select("a", "b").unionByName(rest.select("a", "b"))
 
 

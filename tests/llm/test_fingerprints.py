@@ -67,6 +67,18 @@ def test_groups_match_all_pairs(spark, monkeypatch, crowd):
     assert got == {(i, v): least[tops[v]] for i, v in rows}
 
 
+def joins_in_one_place(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
+    return "BroadcastHashJoin" in plan
+
+
+def test_index_of_fingerprints_is_never_gathered(spark, tmp_path):
+    """A stored table looks small, the index made from it is 66 times as long."""
+    spark.range(500).select(F.xxhash64("id").alias("fp"), (F.col("id") % 2 == 0).alias("crowded")).write.parquet(f"{tmp_path}/p")
+    assert not joins_in_one_place(FP._links_by_index(spark.read.parquet(f"{tmp_path}/p"), 3))
+
+
 def test_long_chain_and_star_components(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(200, 260)] + [(3, 3), (None, 5), (8, 7), (7, 8)]
     got = dict(C.components(spark.createDataFrame(links, "x long, y long")).collect())
