@@ -102,7 +102,8 @@ def _links_in_crowds(crowd: DataFrame) -> DataFrame:
     Between two such fingerprints lies a value one bit from one and two bits
     from the other. For every value, all fingerprints within two bits of it
     link to the smallest one within one bit; any two joined so differ in three
-    bits at most.
+    bits at most. These values outnumber the fingerprints by far, so here too
+    the join asks for a merge.
     """
     bit = "transform(sequence(0, 63), i -> shiftleft(1L, i))"
     one = f"concat(array(0L), {bit})"
@@ -110,7 +111,7 @@ def _links_in_crowds(crowd: DataFrame) -> DataFrame:
     around = lambda masks: crowd.select("fp", F.explode(F.expr(masks)).alias("mask")) \
         .select("fp", F.col("fp").bitwiseXOR(F.col("mask")).alias("value"))
     least = around(one).groupBy("value").agg(F.min("fp").alias("b"))
-    return around(two).join(least, "value").filter("fp != b").select(F.col("fp").alias("a"), "b").distinct()
+    return around(two).join(least.hint("merge"), "value").filter("fp != b").select(F.col("fp").alias("a"), "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, crowd: int = 128) -> DataFrame:

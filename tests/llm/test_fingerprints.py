@@ -76,7 +76,9 @@ def joins_in_one_place(df):
 def test_index_of_fingerprints_is_never_gathered(spark, tmp_path):
     """A stored table looks small, the index made from it is 66 times as long."""
     spark.range(500).select(F.xxhash64("id").alias("fp"), (F.col("id") % 2 == 0).alias("crowded")).write.parquet(f"{tmp_path}/p")
-    assert not joins_in_one_place(FP._links_by_index(spark.read.parquet(f"{tmp_path}/p"), 3))
+    prints = spark.read.parquet(f"{tmp_path}/p")
+    assert not joins_in_one_place(FP._links_by_index(prints, 3))
+    assert not joins_in_one_place(FP._links_in_crowds(prints))
 
 
 def test_long_chain_and_star_components(spark):
