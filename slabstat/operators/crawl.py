@@ -73,7 +73,7 @@ def read_copies(copies: DataFrame, *columns: Column, levels=P.LEVELS) -> DataFra
         "level", spaced_url("url").alias("url"), "fetched_at", "rendered", F.sha2("html", 256).alias("checksum"), "html")
     shared_dir(copies.sparkSession)
     moment = ["level", "url", "fetched_at", "rendered"]
-    read = read_pages(pages, scanned=True).select(*moment, "checksum", *columns).checkpoint(eager=True)
+    read = read_pages(pages, scanned=True, fields=["elements", "grade_rows"]).select(*moment, "checksum", *columns).checkpoint(eager=True)
     tied = read.groupBy(*moment).agg(F.min("checksum").alias("a"), F.max("checksum").alias("b")).filter("a != b")
     places = pages.join(tied.select(*moment), moment, "left_semi").distinct().select(
         *moment, "checksum", F.row_number().over(Window.partitionBy(*moment).orderBy("html")).alias("nth"))
