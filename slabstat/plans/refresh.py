@@ -67,7 +67,8 @@ def discovery_rows(captures: DataFrame):
     pages = chosen_pages(captures)
     # Parse every page once: the four tables below all read these rows.
     shared_dir(captures.sparkSession)
-    read = (read_pages(pages.select("url", "page_url", "parts", "depth", "fetched_at", "html"))
+    read = (read_pages(pages.select("url", "page_url", "parts", "depth", "fetched_at", "html"),
+                       fields=["elements", "grade_rows"])
             .checkpoint(eager=True))
     elems = P.drop_totals_rows(
         read.select("url", "parts", "depth", "fetched_at", F.explode("elements").alias("e"))
